@@ -1,9 +1,10 @@
 """Date and timestamp parsing for feeds that deliver dates as free text.
 
-Both parsers are plain Column expressions: a regex guard decides whether a
-value has an accepted shape, and a ``try_`` function turns it into a typed
+Both parsers are single Spark SQL expressions: a regex guard decides whether
+a value has an accepted shape, and a ``try_`` function turns it into a typed
 value, so impossible dates (``2024-02-30``) become NULL instead of raising
-under ANSI mode. Everything stays inside whole-stage codegen.
+under ANSI mode. Everything stays inside whole-stage codegen, and building
+the expression costs one call into the JVM however many columns use it.
 """
 
 from __future__ import annotations
@@ -11,42 +12,69 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The four accepted date shapes, with the zero-padded day every shape requires.
-SLASH_MONTH_FIRST = r"^\d{2}/\d{2}/\d{4}$"  # MM/DD/YYYY
-SLASH_SHORT_MONTH = r"^\d/\d{2}/\d{4}$"  # M/DD/YYYY
-SLASH_YEAR_FIRST = r"^\d{4}/\d{2}/\d{2}$"  # YYYY/MM/DD
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"  # YYYY-MM-DD
+from supplylens.functions.sqlexpr import ident, literal
+
+# The four accepted date shapes, digits only, always with a two-digit day.
+SLASH_MONTH_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"  # MM/DD/YYYY
+SLASH_SHORT_MONTH = r"^[0-9]/[0-9]{2}/[0-9]{4}$"  # M/DD/YYYY
+SLASH_YEAR_FIRST = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"  # YYYY/MM/DD
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # YYYY-MM-DD
 
 # ISO date-time: date, optional time (HH:MM, optional :SS and fraction),
-# optional Z or +HH:MM / -HH:MM offset. Separators between date and time may be
-# spaces or 'T'; surrounding the offset, spaces are allowed.
+# optional Z or +HH:MM / -HH:MM offset. Between date and time there may be
+# spaces or 'T'; spaces may surround the offset. Groups: 1-3 date, 4-6 time,
+# 7 'Z', 8 offset sign, 9-10 offset hours and minutes.
 ISO_DATETIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[\sT]*(\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?"
-    r"\s*(?:([Zz])|([+-])(\d{2}):(\d{2}))?)?\s*$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"(?:[\sT]*([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?"
+    r"\s*(?:([Zz])|([+-])([0-9]{2}):([0-9]{2}))?)?\s*$"
 )
 
 
-def parse_date(col: Column | str) -> Column:
+def parse_date_sql(col: str) -> str:
+    """SQL text of :func:`parse_date`."""
+    c = ident(col)
+    return (
+        "try_to_date(CASE"
+        f" WHEN {c} RLIKE {literal(SLASH_MONTH_FIRST)}"
+        f" THEN concat(substring({c}, 7, 4), '-', substring({c}, 1, 2), '-', substring({c}, 4, 2))"
+        f" WHEN {c} RLIKE {literal(SLASH_SHORT_MONTH)}"
+        f" THEN concat(substring({c}, 6, 4), '-0', substring({c}, 1, 1), '-', substring({c}, 3, 2))"
+        f" WHEN {c} RLIKE {literal(SLASH_YEAR_FIRST)} THEN translate({c}, '/', '-')"
+        f" WHEN {c} RLIKE {literal(ISO_DATE)} THEN {c}"
+        " END, 'yyyy-MM-dd')"
+    )
+
+
+def parse_date(col: str) -> Column:
     """Text in one of the four accepted shapes as a ``DateType``; else NULL.
 
     Accepted: ``MM/DD/YYYY``, ``M/DD/YYYY``, ``YYYY/MM/DD`` and ``YYYY-MM-DD``,
     digits only and always with a two-digit day. One-digit days, padded
     values, values with a time part and impossible dates all give NULL.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    iso = (
-        F.when(c.rlike(SLASH_MONTH_FIRST),
-               F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2)))
-        .when(c.rlike(SLASH_SHORT_MONTH),
-              F.concat(F.substring(c, 6, 4), F.lit("-0"), F.substring(c, 1, 1), F.lit("-"), F.substring(c, 3, 2)))
-        .when(c.rlike(SLASH_YEAR_FIRST), F.translate(c, "/", "-"))
-        .when(c.rlike(ISO_DATE), c)
+    return F.expr(parse_date_sql(col))
+
+
+def parse_timestamp_sql(col: str) -> str:
+    """SQL text of :func:`parse_timestamp`."""
+    c, pattern = ident(col), literal(ISO_DATETIME)
+
+    def part(i: int) -> str:
+        # Absent optional parts extract as '' and count as 0.
+        return f"coalesce(try_cast(regexp_extract({c}, {pattern}, {i}) AS INT), 0)"
+
+    local = (f"try_make_timestamp_ntz({part(1)}, {part(2)}, {part(3)}, {part(4)}, {part(5)},"
+             f" CAST({part(6)} AS DECIMAL(16,6)))")
+    sign = f"CASE WHEN regexp_extract({c}, {pattern}, 8) = '-' THEN -1 ELSE 1 END"
+    offset_minutes = f"({sign}) * ({part(9)} * 60 + {part(10)})"
+    return (
+        f"CASE WHEN {c} RLIKE {pattern} AND {part(9)} <= 14 AND {part(10)} <= 59"
+        f" THEN timestampadd(MINUTE, -({offset_minutes}), {local}) END"
     )
-    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
-def parse_timestamp(col: Column | str) -> Column:
+def parse_timestamp(col: str) -> Column:
     """ISO date-time text as a zoneless timestamp in UTC, whole seconds; else NULL.
 
     An offset (``+02:00``) or ``Z`` is applied, so the result is the UTC wall
@@ -54,26 +82,9 @@ def parse_timestamp(col: Column | str) -> Column:
     Slash dates, time-only text, bare years and words give NULL. The result
     does not depend on the session time zone.
     """
-    c = F.col(col) if isinstance(col, str) else col
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_DATETIME, i)
-
-    def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    matched = c.rlike(ISO_DATETIME)
-    local = F.try_make_timestamp_ntz(
-        years=part(1).cast("int"), months=part(2).cast("int"), days=part(3).cast("int"),
-        hours=num(4), mins=num(5), secs=num(6).cast("decimal(16,6)"),
-    )
-    sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (num(9) * 60 + num(10))
-    offset_ok = (part(9) == "") | ((num(9) <= 14) & (num(10) <= 59))
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(matched & offset_ok, utc)
+    return F.expr(parse_timestamp_sql(col))
 
 
-def parse_timestamp_date(col: Column | str) -> Column:
+def parse_timestamp_date(col: str) -> Column:
     """The UTC calendar day of an ISO date-time (see :func:`parse_timestamp`)."""
-    return F.to_date(parse_timestamp(col))
+    return F.expr(f"to_date({parse_timestamp_sql(col)})")

@@ -5,6 +5,8 @@ Feeds hold values such as ``12abc``, ``1,200``, ``$9``, ``.5``, ``1e3`` and
 number (after leading spaces: sign, digits, point, exponent); text with no
 leading number, and ``''``, is 0; NULL stays NULL. Values are typed as
 ``decimal(18,4)``; a value too large for that type is NULL.
+
+Each parser is one Spark SQL expression over a column name.
 """
 
 from __future__ import annotations
@@ -12,46 +14,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from supplylens.functions.sqlexpr import ident, literal
+
 MONEY = "decimal(18,4)"
 
-LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+LEADING_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+
+
+def leading_number_sql(text_sql: str) -> str:
+    """SQL text of the leading number of the SQL expression ``text_sql``."""
+    token = f"regexp_extract({text_sql}, {literal(LEADING_NUMBER)}, 1)"
+    return f"CASE WHEN ({text_sql}) IS NOT NULL THEN try_cast(CASE WHEN {token} = '' THEN '0' ELSE {token} END AS {MONEY}) END"
 
 
-def _col(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def starts_with_digit_sql(text_sql: str) -> str:
+    return f"coalesce(({text_sql}) RLIKE '^[0-9]', false)"
 
 
-def leading_number(col: Column | str) -> Column:
+def leading_number(col: str) -> Column:
     """The leading number of a text value as ``decimal(18,4)``; junk is 0, NULL is NULL."""
-    c = _col(col)
-    token = F.regexp_extract(c, LEADING_NUMBER, 1)
-    return F.when(c.isNotNull(), F.when(token == "", F.lit("0")).otherwise(token).try_cast(MONEY))
+    return F.expr(leading_number_sql(ident(col)))
 
 
-def leading_number_or_zero(col: Column | str) -> Column:
+def leading_number_or_zero(col: str) -> Column:
     """As :func:`leading_number`, but NULL also gives 0 (blank stock counts as none)."""
-    return F.coalesce(leading_number(col), F.lit(0).cast(MONEY))
+    return F.expr(f"coalesce({leading_number_sql(ident(col))}, CAST(0 AS {MONEY}))")
 
 
-def starts_with_digit(col: Column | str) -> Column:
+def starts_with_digit(col: str) -> Column:
     """True when the first character is a digit; ``-5``, ``.5``, ``''`` and NULL are not."""
-    return F.coalesce(_col(col).rlike(r"^[0-9]"), F.lit(False))
+    return F.expr(starts_with_digit_sql(ident(col)))
 
 
-def guarded_number(col: Column | str, fallback: Column | str | int) -> Column:
+def guarded_number(col: str, fallback: str | int) -> Column:
     """The leading number of ``col`` when it starts with a digit, else of ``fallback``.
 
-    ``fallback`` is a column name or Column holding raw text, or a constant.
+    ``fallback`` is the name of a column holding raw text, or a constant.
     """
-    c = _col(col)
-    if isinstance(fallback, (int, float)):
-        other = F.lit(fallback).cast(MONEY)
-    else:
-        other = leading_number(fallback)
-    return F.when(starts_with_digit(c), leading_number(c)).otherwise(other)
+    c = ident(col)
+    other = f"CAST({fallback} AS {MONEY})" if isinstance(fallback, (int, float)) else leading_number_sql(
+        ident(fallback))
+    return F.expr(f"CASE WHEN {starts_with_digit_sql(c)} THEN {leading_number_sql(c)} ELSE {other} END")
 
 
-def clean_amount(col: Column | str, sentinel: str = "unknown", scale: int = 2) -> Column:
+def clean_amount(col: str, sentinel: str = "unknown", scale: int = 2) -> Column:
     """Replace every ``sentinel`` substring by ``0``, read the number, round to ``scale`` places."""
-    replaced = F.replace(_col(col), F.lit(sentinel), F.lit("0"))
-    return F.round(leading_number(replaced), scale).cast(MONEY)
+    replaced = f"replace({ident(col)}, {literal(sentinel)}, '0')"
+    return F.expr(f"CAST(round({leading_number_sql(replaced)}, {int(scale)}) AS {MONEY})")

@@ -32,16 +32,33 @@ def top_n(df: DataFrame, order_by: Sequence[Column], n: int, rank_col: str) -> D
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
 
 
-def rank_desc(df: DataFrame, value_col: str, rank_col: str, ranges: int = 64) -> DataFrame:
+def range_cuts(df: DataFrame, value_cols: Sequence[str], ranges: int = 64) -> dict[str, list[float]]:
+    """Sampled cut points splitting each column's distinct values into about ``ranges`` ranges.
+
+    One pass over ``df`` serves every column; only the cut points come back.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    distinct = [df.select(F.col(c).cast("double").alias(c)).where(F.col(c).isNotNull()).distinct()
+                for c in value_cols]
+    cuts = {}
+    for c, values in zip(value_cols, distinct):
+        cuts[c] = sorted(set(values.approxQuantile(c, probs, 0.001)))
+    return cuts
+
+
+def rank_desc(
+    df: DataFrame, value_col: str, rank_col: str, ranges: int = 64, cuts: Sequence[float] | None = None,
+) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows whose ``value_col`` is strictly larger.
 
     Equal values share a rank. NULL values rank after every non-NULL value.
+    ``cuts`` are value-range boundaries (see :func:`range_cuts`); they only
+    balance the work and never change the ranks.
     """
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
     numeric = F.col(value_col).cast("double")
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(counts.where(F.col(value_col).isNotNull())
-                      .select(numeric.alias("__v")).approxQuantile("__v", probs, 0.001)))
+    if cuts is None:
+        cuts = range_cuts(counts, [value_col], ranges)[value_col]
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + (numeric > F.lit(cut)).cast("int")

@@ -136,16 +136,14 @@ def clean_customers(raw: DataFrame, rules: MappingRules, exclude_first: bool = F
     return kept
 
 
-def clean_sales_orders(raw: DataFrame, rules: MappingRules, rank_on: str = "raw") -> DataFrame:
-    """Order lines: one row per (order_id, order_line_id).
+def sales_order_versions(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Every cleaned version of every order line, before one is chosen.
 
-    ``rank_on="raw"`` keeps the version with the greatest raw order-date text
-    (byte order, NULL lowest); ``rank_on="clean"`` the latest parsed order date.
+    Carries the raw order-date text as ``order_date_raw``, which decides
+    between versions.
     """
-    if rank_on not in ("raw", "clean"):
-        raise ValueError("rank_on must be 'raw' or 'clean'")
     df = map_values(raw, rules, "product_sku", SKU, out="__sku")
-    out = df.select(
+    return df.select(
         "order_id",
         "order_line_id",
         "customer_id",
@@ -159,11 +157,26 @@ def clean_sales_orders(raw: DataFrame, rules: MappingRules, rank_on: str = "raw"
         leading_number("unit_price").alias("unit_price"),
         F.upper("currency").alias("currency"),
         "cancel_reason",
-        F.col("order_date").alias("__order_raw"),
+        F.col("order_date").alias("order_date_raw"),
     )
-    order_key = "__order_raw" if rank_on == "raw" else "order_date"
-    ordered = [F.col(order_key).desc_nulls_last()]
-    return keep_first(out, ["order_id", "order_line_id"], ordered, C.SALES_ORDERS).drop("__order_raw")
+
+
+def latest_order_versions(versions: DataFrame, rank_on: str = "raw") -> DataFrame:
+    """One row per (order_id, order_line_id) from :func:`sales_order_versions` output.
+
+    ``rank_on="raw"`` keeps the greatest raw order-date text (byte order, NULL
+    lowest); ``rank_on="clean"`` the latest parsed order date. Ties go to the
+    row whose outputs sort smallest. The raw date column is kept.
+    """
+    if rank_on not in ("raw", "clean"):
+        raise ValueError("rank_on must be 'raw' or 'clean'")
+    order_key = "order_date_raw" if rank_on == "raw" else "order_date"
+    return keep_first(versions, ["order_id", "order_line_id"], [F.col(order_key).desc_nulls_last()], C.SALES_ORDERS)
+
+
+def clean_sales_orders(raw: DataFrame, rules: MappingRules, rank_on: str = "raw") -> DataFrame:
+    """Order lines: one row per (order_id, order_line_id); see :func:`latest_order_versions`."""
+    return latest_order_versions(sales_order_versions(raw, rules), rank_on).drop("order_date_raw")
 
 
 def clean_retail_pos(raw: DataFrame, rules: MappingRules) -> DataFrame:

@@ -8,7 +8,7 @@ from supplylens.sources.raw import (
     raw_row_counts,
 )
 from supplylens.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
-from supplylens.sources.sinks import publish_table, storage_root, table_path, write_table
+from supplylens.sources.sinks import publish_table, state_folder, storage_root, table_path, write_table
 
 __all__ = [
     "MissingColumnsError",
@@ -20,6 +20,7 @@ __all__ = [
     "raw_path",
     "raw_row_counts",
     "raw_schema",
+    "state_folder",
     "storage_root",
     "table_path",
     "write_table",

@@ -9,6 +9,8 @@ yields the same tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +30,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def state_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder for incremental state (stream checkpoints, merge targets) tied to one source.
+
+    Lives under :func:`storage_root`, keyed by a digest of the source path, so
+    state built from one source is never resumed against another.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return table_path(storage_root(spark), f"{purpose}/{digest}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing whatever was there."""
     df.write.mode("overwrite").parquet(path)

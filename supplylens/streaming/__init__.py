@@ -1,0 +1,20 @@
+"""Incremental processing: the shipment milestone stream and order-line batch merges."""
+
+from supplylens.streaming.merge import OrderLineTarget, merge_batches, merge_sales_order_batches, order_year_batches
+from supplylens.streaming.milestones import (
+    current_milestones,
+    milestone_aggregate,
+    run_milestone_stream,
+    stream_shipment_milestones,
+)
+
+__all__ = [
+    "OrderLineTarget",
+    "current_milestones",
+    "merge_batches",
+    "merge_sales_order_batches",
+    "milestone_aggregate",
+    "order_year_batches",
+    "run_milestone_stream",
+    "stream_shipment_milestones",
+]
