@@ -12,8 +12,12 @@ def weekday_sunday_zero(date: Column) -> Column:
 
 
 def week_of_year_monday(date: Column) -> Column:
-    """Two-digit week of the year, weeks starting Monday; days before the first Monday are week ``00``."""
-    week = F.floor((F.dayofyear(date) + 6 - weekday_sunday_zero(date)) / 7)
+    """Two-digit week of the year, weeks starting Monday; days before the first Monday are week ``00``.
+
+    ``floor((day of year + 6 - weekday) / 7)`` with the weekday counted from
+    Monday 0, so 2023-01-01 (a Sunday) is week 00 and 2024-12-31 week 53.
+    """
+    week = F.floor((F.dayofyear(date) + 6 - F.weekday(date)) / 7)
     return F.lpad(week.cast("string"), 2, "0")
 
 
