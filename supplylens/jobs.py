@@ -337,16 +337,14 @@ _SHARED_BY_MARTS = ("taxonomy", "sales_orders", "retail_pos", "inventory", "ship
 def build_marts(spark: SparkSession, source_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Write the six marts with one ``as_of`` for the run and count their rows.
 
-    Cleaned feeds read by several marts are kept in memory for the run, and
-    each mart is written before the next one reads it.
+    Cleaned feeds that several marts read are written once to a work folder
+    first, and each mart is written before the next one reads it, so no
+    cleaning runs twice and every mart starts from files.
     """
+    root = storage_root(spark, location)
     model = _model(spark, source_dir, as_of)
-    model.persist(_SHARED_BY_MARTS)
-    try:
-        paths = model.materialize(MART_TABLES, storage_root(spark, location))
-    finally:
-        model.release()
-    return written_row_counts(spark, paths)
+    model.materialize(_SHARED_BY_MARTS, table_path(root, "work/marts"))
+    return written_row_counts(spark, model.materialize(MART_TABLES, root))
 
 
 def _write_quality_report(model: SupplyChainModel, root: str) -> str:
@@ -358,15 +356,13 @@ def _write_quality_report(model: SupplyChainModel, root: str) -> str:
 def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Run every check, write the summary table and return it read back.
 
-    Tables the checks share are kept in memory while the checks run.
+    The tables the checks read are written to a work folder first, so every
+    check starts from files and all checks run in one job.
     """
+    root = storage_root(spark, location)
     model = _model(spark, source_dir, as_of)
-    model.persist(STAGING_TABLES + DIMENSION_TABLES + MART_TABLES)
-    try:
-        path = _write_quality_report(model, storage_root(spark, location))
-    finally:
-        model.release()
-    return spark.read.parquet(path)
+    model.materialize(STAGING_TABLES + DIMENSION_TABLES + MART_TABLES, table_path(root, "work/quality_report"))
+    return spark.read.parquet(_write_quality_report(model, root))
 
 
 def refresh_all(spark: SparkSession, source_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from supplylens.operators.dedup import distinct_rows, keep_first
 from supplylens.operators.joins import combine_rollups, enrich, find_coverage_gaps, find_orphans
 from supplylens.operators.lookup import MappingRules, map_values, map_values_flagged, map_values_scoped
 from supplylens.operators.measures import add_elapsed_days, add_guarded_ratio, elapsed_days, guarded_ratio
-from supplylens.operators.ranking import range_cuts, rank_desc, sorted_sample, top_n
+from supplylens.operators.ranking import rank_desc, sorted_sample, top_n, value_range
 from supplylens.operators.sets import union_sources
 
 __all__ = [
@@ -29,11 +29,11 @@ __all__ = [
     "map_values",
     "map_values_flagged",
     "map_values_scoped",
-    "range_cuts",
     "rank_desc",
     "sorted_sample",
     "sum_by_key",
     "top_n",
     "trailing_daily_rate",
     "union_sources",
+    "value_range",
 ]

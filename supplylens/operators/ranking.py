@@ -6,10 +6,9 @@ task keeps its best ``n`` rows and only those are merged.
 ``rank_desc`` gives every row 1 plus the number of rows with a strictly
 larger value, without funnelling the table through one task: values are
 first reduced to distinct values with counts (so a value shared by a third
-of the rows is one row), split into value ranges at sampled cut points,
-ranked inside each range, and offset by the counts of all higher ranges.
-Only the cut points and one total per range reach the driver or a
-broadcast, both bounded by the number of ranges.
+of the rows is one row), split into ranges of magnitude, ranked inside each
+range, and offset by the counts of all higher ranges. Only one total per
+range is broadcast, and the number of ranges is bounded by construction.
 """
 
 from __future__ import annotations
@@ -32,41 +31,34 @@ def top_n(df: DataFrame, order_by: Sequence[Column], n: int, rank_col: str) -> D
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
 
 
-def range_cuts(df: DataFrame, value_cols: Sequence[str], ranges: int = 64) -> dict[str, list[float]]:
-    """Sampled cut points splitting each column's distinct values into about ``ranges`` ranges.
+def value_range(col: Column) -> Column:
+    """A bounded integer that never decreases as the value grows: its range of magnitude.
 
-    One pass over ``df`` serves every column; only the cut points come back.
+    For ``|v| >= 1`` it combines the number of integer digits with the first
+    two of them (so 1.5, 15 and 150 fall in different ranges); values between
+    -1 and 1 share range 0, and negative values mirror positive ones. It is
+    computed exactly on the decimal digits, so equal values always share a
+    range and a larger value never lands in a lower one. There are at most a
+    few thousand ranges.
     """
-    probs = [i / ranges for i in range(1, ranges)]
-    distinct = [df.select(F.col(c).cast("double").alias(c)).where(F.col(c).isNotNull()).distinct()
-                for c in value_cols]
-    cuts = {}
-    for c, values in zip(value_cols, distinct):
-        cuts[c] = sorted(set(values.approxQuantile(c, probs, 0.001)))
-    return cuts
+    whole = F.floor(F.abs(col))
+    digits = whole.cast("decimal(38,0)").cast("string")
+    size = F.length(digits) * 100 + F.substring(F.concat(digits, F.lit("0")), 1, 2).cast("int")
+    magnitude = F.when(whole == 0, F.lit(0)).otherwise(size)
+    return F.when(col < 0, -magnitude).otherwise(magnitude)
 
 
-def rank_desc(
-    df: DataFrame, value_col: str, rank_col: str, ranges: int = 64, cuts: Sequence[float] | None = None,
-) -> DataFrame:
+def rank_desc(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows whose ``value_col`` is strictly larger.
 
     Equal values share a rank. NULL values rank after every non-NULL value.
-    ``cuts`` are value-range boundaries (see :func:`range_cuts`); they only
-    balance the work and never change the ranks.
     """
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
-    numeric = F.col(value_col).cast("double")
-    if cuts is None:
-        cuts = range_cuts(counts, [value_col], ranges)[value_col]
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + (numeric > F.lit(cut)).cast("int")
     # NULLs go in a range below every value.
-    bucket = F.when(F.col(value_col).isNull(), F.lit(-1)).otherwise(bucket)
+    bucket = F.when(F.col(value_col).isNull(), F.lit(-(10 ** 6))).otherwise(value_range(F.col(value_col)))
     counts = counts.withColumn("__bucket", bucket)
     totals = counts.groupBy("__bucket").agg(F.sum("__n").alias("__total"))
-    # One row per range (at most ranges + 1 rows): rows in all higher ranges.
+    # One row per range (a bounded number): rows in all higher ranges.
     higher = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__bucket", F.coalesce(F.sum("__total").over(higher), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__bucket").orderBy(F.col(value_col).desc_nulls_last()).rowsBetween(

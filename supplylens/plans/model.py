@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylens.config import resolve_as_of
@@ -58,7 +57,6 @@ class SupplyChainModel:
         self.orders_rank_on = orders_rank_on
         self._tables: dict[str, DataFrame] = {}
         self._rules: MappingRules | None = None
-        self._persisted: list[DataFrame] = []
 
     def raw(self, name: str) -> DataFrame:
         key = f"raw:{name}"
@@ -101,19 +99,6 @@ class SupplyChainModel:
             paths[name] = path
         return paths
 
-    def persist(self, names: Iterable[str]) -> None:
-        """Keep the named tables in executor memory (spilling to disk) while checks reuse them."""
-        for name in names:
-            df = self.table(name).persist(StorageLevel.MEMORY_AND_DISK)
-            self._tables[name] = df
-            self._persisted.append(df)
-
-    def release(self) -> None:
-        """Drop everything :meth:`persist` kept."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
 
 def _campaigns(m: SupplyChainModel) -> DataFrame:
     return staging.clean_campaigns(m.raw("marketing_campaigns_raw"), m.rules, dedupe=m.dedupe_campaigns)

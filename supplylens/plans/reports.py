@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.operators import calendar_fields, guarded_ratio, rank_desc, range_cuts, sorted_sample, top_n
+from supplylens.operators import calendar_fields, guarded_ratio, rank_desc, sorted_sample, top_n
 
 TOTAL = "decimal(28,4)"
 
@@ -69,11 +69,8 @@ def campaign_leaders(totals: DataFrame, n: int = 10) -> DataFrame:
 
 def spend_vs_sales(performance: DataFrame) -> DataFrame:
     """Each SKU's marketing-spend rank beside its unit-sales rank (ties share a rank)."""
-    # One row per SKU, reused by the sampling pass and both rankings.
-    totals = per_sku_totals(performance, ("total_marketing_spend", "total_units_sold")).persist()
-    cuts = range_cuts(totals, ["total_marketing_spend", "total_units_sold"])
-    ranked = rank_desc(totals, "total_marketing_spend", "spend_rank", cuts=cuts["total_marketing_spend"])
-    ranked = rank_desc(ranked, "total_units_sold", "sales_rank", cuts=cuts["total_units_sold"])
+    totals = per_sku_totals(performance, ("total_marketing_spend", "total_units_sold"))
+    ranked = rank_desc(rank_desc(totals, "total_marketing_spend", "spend_rank"), "total_units_sold", "sales_rank")
     return ranked.select("product_sku", "total_marketing_spend", "spend_rank", "total_units_sold", "sales_rank")
 
 
