@@ -22,13 +22,14 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # YYYY-MM-DD
 
 # ISO date-time: date, optional time (HH:MM, optional :SS and fraction),
 # optional Z or +HH:MM / -HH:MM offset. Between date and time there may be
-# spaces or 'T'; spaces may surround the offset. Groups: 1-3 date, 4-6 time,
-# 7 'Z', 8 offset sign, 9-10 offset hours and minutes.
+# spaces or 'T'; spaces may surround the offset.
 ISO_DATETIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[\sT]*([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?"
     r"\s*(?:([Zz])|([+-])([0-9]{2}):([0-9]{2}))?)?\s*$"
 )
+# The date and whatever separates it from the time.
+DATE_TIME_SEPARATOR = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[\sT]*"
 
 
 def parse_date_sql(col: str) -> str:
@@ -57,20 +58,30 @@ def parse_date(col: str) -> Column:
 
 
 def parse_timestamp_sql(col: str) -> str:
-    """SQL text of :func:`parse_timestamp`."""
-    c, pattern = ident(col), literal(ISO_DATETIME)
+    """SQL text of :func:`parse_timestamp`.
 
-    def part(i: int) -> str:
-        # Absent optional parts extract as '' and count as 0.
-        return f"coalesce(try_cast(regexp_extract({c}, {pattern}, {i}) AS INT), 0)"
-
-    local = (f"try_make_timestamp_ntz({part(1)}, {part(2)}, {part(3)}, {part(4)}, {part(5)},"
-             f" CAST({part(6)} AS DECIMAL(16,6)))")
-    sign = f"CASE WHEN regexp_extract({c}, {pattern}, 8) = '-' THEN -1 ELSE 1 END"
-    offset_minutes = f"({sign}) * ({part(9)} * 60 + {part(10)})"
+    One regex checks the shape. Once it matches, an offset can only be the
+    last six characters (``+HH:MM``) and ``Z`` only the last one, so both are
+    read by position; the remaining wall-clock text, with its date-time
+    separator normalised to one space, is cast to ``TIMESTAMP_NTZ`` and
+    truncated to whole seconds before the offset is subtracted.
+    """
+    c = ident(col)
+    text = f"rtrim({c})"
+    has_offset = f"(substring({text}, -6, 1) IN ('+', '-') AND substring({text}, -3, 1) = ':')"
+    off_hours = f"CAST(substring({text}, -5, 2) AS INT)"
+    off_minutes = f"CAST(substring({text}, -2, 2) AS INT)"
+    sign = f"(CASE WHEN substring({text}, -6, 1) = '-' THEN -1 ELSE 1 END)"
+    wall = (f"rtrim(CASE WHEN {has_offset} THEN substring({text}, 1, length({text}) - 6)"
+            f" WHEN upper(substring({text}, -1, 1)) = 'Z' THEN substring({text}, 1, length({text}) - 1)"
+            f" ELSE {text} END)")
+    normalised = f"regexp_replace({wall}, {literal(DATE_TIME_SEPARATOR)}, '$1 ')"
+    local = f"date_trunc('SECOND', try_cast({normalised} AS TIMESTAMP_NTZ))"
     return (
-        f"CASE WHEN {c} RLIKE {pattern} AND {part(9)} <= 14 AND {part(10)} <= 59"
-        f" THEN timestampadd(MINUTE, -({offset_minutes}), {local}) END"
+        f"CASE WHEN {c} RLIKE {literal(ISO_DATETIME)} THEN"
+        f" CASE WHEN NOT {has_offset} THEN {local}"
+        f" WHEN {off_hours} <= 14 AND {off_minutes} <= 59"
+        f" THEN timestampadd(MINUTE, -({sign} * ({off_hours} * 60 + {off_minutes})), {local}) END END"
     )
 
 
