@@ -30,6 +30,8 @@ ISO_DATETIME = (
 )
 # The date and whatever separates it from the time.
 DATE_TIME_SEPARATOR = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[\sT]*"
+# A fraction of a second at the end of the wall-clock text.
+SECOND_FRACTION = r"[.][0-9]+$"
 
 
 def parse_date_sql(col: str) -> str:
@@ -63,8 +65,10 @@ def parse_timestamp_sql(col: str) -> str:
     One regex checks the shape. Once it matches, an offset can only be the
     last six characters (``+HH:MM``) and ``Z`` only the last one, so both are
     read by position; the remaining wall-clock text, with its date-time
-    separator normalised to one space, is cast to ``TIMESTAMP_NTZ`` and
-    truncated to whole seconds before the offset is subtracted.
+    separator normalised to one space and any fraction of a second cut off,
+    is cast to ``TIMESTAMP_NTZ`` before the offset is subtracted. The value
+    stays zoneless throughout (``date_trunc`` would turn it into a
+    session-zone timestamp).
     """
     c = ident(col)
     text = f"rtrim({c})"
@@ -75,8 +79,9 @@ def parse_timestamp_sql(col: str) -> str:
     wall = (f"rtrim(CASE WHEN {has_offset} THEN substring({text}, 1, length({text}) - 6)"
             f" WHEN upper(substring({text}, -1, 1)) = 'Z' THEN substring({text}, 1, length({text}) - 1)"
             f" ELSE {text} END)")
-    normalised = f"regexp_replace({wall}, {literal(DATE_TIME_SEPARATOR)}, '$1 ')"
-    local = f"date_trunc('SECOND', try_cast({normalised} AS TIMESTAMP_NTZ))"
+    normalised = (f"regexp_replace(regexp_replace({wall}, {literal(DATE_TIME_SEPARATOR)}, '$1 '),"
+                  f" {literal(SECOND_FRACTION)}, '')")
+    local = f"try_cast({normalised} AS TIMESTAMP_NTZ)"
     return (
         f"CASE WHEN {c} RLIKE {literal(ISO_DATETIME)} THEN"
         f" CASE WHEN NOT {has_offset} THEN {local}"
