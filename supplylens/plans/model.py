@@ -5,12 +5,16 @@ depends on, so a query that needs one mart only plans the feeds behind it.
 For a full refresh, :meth:`SupplyChainModel.materialize` writes chosen tables
 and swaps in the written copies, so later layers start from files (short
 lineage that survives lost executors) instead of recomputing the cleaning.
+Tables that do not depend on each other are written as concurrent Spark
+jobs, so small tables do not leave the cluster idle and one table's last
+tasks overlap with the next table's first.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,22 +88,75 @@ class SupplyChainModel:
             return self.table(name)
         raise AttributeError(name)
 
-    def materialize(self, names: Iterable[str], root: str) -> dict[str, str]:
+    def materialize(self, names: Iterable[str], root: str, max_concurrent: int = 8) -> dict[str, str]:
         """Write each named table under ``root`` (replacing old contents) and use the written copy.
 
-        Returns the folder of every written table.
+        Tables are written in waves: a table waits until every table it reads
+        that is also being written has been written, so it starts from those
+        files; the tables of one wave run as concurrent Spark jobs (at most
+        ``max_concurrent`` at a time). Plans are built and written copies
+        swapped in on the calling thread only. Returns the folder of every
+        written table.
         """
-        paths = {}
-        for name in names:
-            path = table_path(root, name)
-            write_table(self.table(name), path)
-            self._tables[name] = self.spark.read.parquet(path)
-            if name == "taxonomy":
-                self._rules = None
-            paths[name] = path
+        pending = list(dict.fromkeys(names))
+        paths: dict[str, str] = {}
+        while pending:
+            waiting = set(pending)
+            wave = [n for n in pending if not (_upstream(n) & waiting)]
+            plans = {name: self.table(name) for name in wave}
+            targets = {name: table_path(root, name) for name in wave}
+            with ThreadPoolExecutor(max_workers=max(1, min(max_concurrent, len(wave)))) as pool:
+                writes = [pool.submit(write_table, plans[n], targets[n]) for n in wave]
+                for write in writes:
+                    write.result()
+            for name in wave:
+                self._tables[name] = self.spark.read.parquet(targets[name])
+                if name == "taxonomy":
+                    self._rules = None
+            paths.update(targets)
+            pending = [n for n in pending if n not in targets]
         return paths
 
 
+# The tables each table is built from (cleaned feeds built with mapping rules read the taxonomy).
+_READS: dict[str, tuple[str, ...]] = {
+    "taxonomy": (),
+    "products": ("taxonomy",),
+    "product_hierarchy": ("taxonomy",),
+    "customers": ("taxonomy",),
+    "sales_orders": ("taxonomy",),
+    "retail_pos": ("taxonomy",),
+    "campaigns": ("taxonomy",),
+    "marketing_metrics": (),
+    "inventory": ("taxonomy",),
+    "purchase_orders": ("taxonomy",),
+    "shipments": ("taxonomy",),
+    "shipment_events": (),
+    "dim_products": ("products", "product_hierarchy"),
+    "dim_customers": ("customers",),
+    "dim_dates": ("sales_orders", "retail_pos"),
+    "commercial_sales": ("sales_orders", "retail_pos"),
+    "inventory_position": ("inventory", "commercial_sales"),
+    "shipment_fulfillment": ("shipments", "shipment_events"),
+    "inbound_supply": ("purchase_orders",),
+    "marketing_performance": ("marketing_metrics", "campaigns"),
+    "product_performance": ("dim_products", "commercial_sales", "inventory", "shipments", "marketing_metrics",
+                            "campaigns"),
+}
+
+
+def _upstream(name: str) -> set[str]:
+    """Every table ``name`` is built from, directly or through other tables."""
+    seen: set[str] = set()
+    todo = list(_READS.get(name, ()))
+    while todo:
+        table = todo.pop()
+        if table not in seen:
+            seen.add(table)
+            todo.extend(_READS.get(table, ()))
+    return seen
+
+
 def _campaigns(m: SupplyChainModel) -> DataFrame:
     return staging.clean_campaigns(m.raw("marketing_campaigns_raw"), m.rules, dedupe=m.dedupe_campaigns)
 
