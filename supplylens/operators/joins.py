@@ -32,12 +32,24 @@ def combine_rollups(
     return out.withColumns({m: F.coalesce(F.col(m), zero).cast(decimal_type) for m in measures})
 
 
-def find_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+# Distinct dimension keys above this many rows are not broadcast.
+DEFAULT_BROADCAST_KEYS = 1_000_000
+
+
+def find_orphans(fact: DataFrame, dim: DataFrame, key: str, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
     """Fact rows whose key has no dimension row; NULL keys are always orphans.
 
-    An anti join, so repeated dimension rows never repeat fact rows.
+    An anti join against the dimension's distinct non-NULL keys, so repeated
+    dimension rows never repeat fact rows. When a bounded count shows at most
+    ``broadcast_keys`` keys, they are broadcast and the fact is never
+    shuffled, so a hot key (or the NULL-key group) costs nothing extra;
+    beyond that it is a shuffle join that adaptive execution can split on
+    skewed keys.
     """
-    return fact.join(dim.select(F.col(key).alias("__dim_key")), F.col(key) == F.col("__dim_key"), "left_anti")
+    keys = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("__dim_key")).distinct()
+    if keys.limit(broadcast_keys + 1).count() <= broadcast_keys:
+        keys = F.broadcast(keys)
+    return fact.join(keys, F.col(key) == F.col("__dim_key"), "left_anti")
 
 
 def find_coverage_gaps(base: DataFrame, facts: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -82,6 +82,14 @@ def test_orphans_and_coverage_gaps(spark):
     assert sorted(r.y for r in gaps.collect()) == [2, 3, 4]
 
 
+def test_orphans_without_broadcast_give_the_same_rows(spark):
+    fact = spark.createDataFrame([("A", 1), ("B", 2), (None, 3), ("A", 4), ("B", 5)], "k string, x int")
+    dim = spark.createDataFrame([("A",), ("A",), (None,), ("C",)], "k string")
+    small = sorted(r.x for r in find_orphans(fact, dim, "k").collect())
+    large = sorted(r.x for r in find_orphans(fact, dim, "k", broadcast_keys=1).collect())
+    assert small == large == [2, 3, 5]
+
+
 def test_top_n_and_sorted_sample(spark):
     df = spark.createDataFrame([("b", Decimal(5)), ("a", Decimal(5)), ("c", Decimal(9)), ("d", None)],
                                "k string, v decimal(28,4)")
