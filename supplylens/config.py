@@ -7,6 +7,15 @@ import datetime as dt
 # Customer names that the customer cleaning job removes.
 EXCLUDED_CUSTOMER_NAMES: tuple[str, ...] = ("Riverside Market Place",)
 
+# Known-bad partner records, each a set of column equalities that must all hold to drop a row.
+EXCLUDED_WAREHOUSES: tuple[dict[str, str], ...] = ({"warehouse_id": "WH001"},)
+EXCLUDED_SUPPLIERS: tuple[dict[str, str], ...] = (
+    {"supplier_id": "SUP-004", "supplier_name": "Delta Plastic Works"},
+)
+EXCLUDED_CARRIERS: tuple[dict[str, str], ...] = (
+    {"carrier_id": "CAR-004", "carrier_name": "Harbor Route Express", "service_level": "Express"},
+)
+
 # Literal label repairs applied while cleaning (search text, replacement).
 CATEGORY_REPAIR = ("Play Sets", "Playsets")
 AGE_GRADE_REPAIR = ("Ages 4 and up", "4+")

@@ -7,7 +7,7 @@ from supplylens.operators.joins import combine_rollups, enrich, find_coverage_ga
 from supplylens.operators.lookup import MappingRules, map_values, map_values_flagged, map_values_scoped
 from supplylens.operators.measures import add_elapsed_days, add_guarded_ratio, elapsed_days, guarded_ratio
 from supplylens.operators.ranking import rank_desc, sorted_sample, top_n, value_range
-from supplylens.operators.sets import union_sources
+from supplylens.operators.sets import exclude_records, union_sources
 
 __all__ = [
     "MappingRules",
@@ -22,6 +22,7 @@ __all__ = [
     "elapsed_days",
     "enrich",
     "event_milestones",
+    "exclude_records",
     "find_coverage_gaps",
     "find_orphans",
     "guarded_ratio",

@@ -1,8 +1,8 @@
-"""Appending feeds that describe the same thing into one table."""
+"""Appending feeds that describe the same thing into one table, and dropping known-bad records."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,18 @@ def union_sources(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def exclude_records(df: DataFrame, records: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Drop known-bad records; each record is a set of column equalities that must all hold.
+
+    A row is kept only where "not (all equalities hold)" is true, as in SQL:
+    a NULL in a compared column leaves the test unknown and drops the row
+    unless another of the record's equalities is false.
+    """
+    for record in records:
+        match = F.lit(True)
+        for col, value in record.items():
+            match = match & (F.col(col) == F.lit(value))
+        df = df.where(~match)
+    return df

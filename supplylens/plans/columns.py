@@ -43,6 +43,11 @@ SHIPMENTS = (
     "delivery_date", "shipment_status", "shipped_units", "freight_cost", "currency", "tracking_number",
 )
 SHIPMENT_EVENTS = ("shipment_id", "event_timestamp", "event_type", "event_location", "event_status")
+WAREHOUSES = ("warehouse_id", "warehouse_name", "warehouse_type", "region", "country", "timezone", "active_flag")
+SUPPLIERS = (
+    "supplier_id", "supplier_name", "supplier_region", "country", "preferred_flag", "lead_time_days", "active_flag",
+)
+CARRIERS = ("carrier_id", "carrier_name", "service_level", "region", "contracted_transit_days", "active_flag")
 
 DIM_PRODUCTS = (
     "product_sku", "product_name", "brand_family", "franchise", "category", "sub_category", "age_grade",

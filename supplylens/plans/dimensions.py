@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from supplylens.operators import add_calendar_fields, date_bounds, date_spine, enrich
+from supplylens.operators import add_calendar_fields, date_bounds, date_spine, distinct_rows, enrich
 from supplylens.plans import columns as C
 
 
@@ -28,3 +28,18 @@ def dim_dates(sales_orders: DataFrame, retail_pos: DataFrame) -> DataFrame:
     days = date_spine(bounds, out="date_key")
     return add_calendar_fields(days, "date_key").select(*C.DIM_DATES)
 
+
+
+def dim_warehouses(warehouses: DataFrame) -> DataFrame:
+    """The cleaned warehouse locations, keyed by warehouse_id."""
+    return warehouses.select(*C.WAREHOUSES)
+
+
+def dim_suppliers(suppliers: DataFrame) -> DataFrame:
+    """The cleaned suppliers, keyed by supplier_id."""
+    return suppliers.select(*C.SUPPLIERS)
+
+
+def dim_carriers(carriers: DataFrame) -> DataFrame:
+    """Distinct rows of the cleaned carriers; conflicting rows for one id both survive."""
+    return distinct_rows(carriers, C.CARRIERS)

@@ -30,7 +30,14 @@ from supplylens.functions import (
     repair_key_prefix,
     replace_text,
 )
-from supplylens.operators import MappingRules, keep_first, map_values, map_values_flagged, map_values_scoped
+from supplylens.operators import (
+    MappingRules,
+    exclude_records,
+    keep_first,
+    map_values,
+    map_values_flagged,
+    map_values_scoped,
+)
 from supplylens.plans import columns as C
 
 SKU, WAREHOUSE, UOM = "sku_normalization", "warehouse_normalization", "uom"
@@ -322,3 +329,40 @@ def clean_shipment_events(raw: DataFrame) -> DataFrame:
         "event_location",
         "event_status",
     )
+
+
+# Partner feeds.
+
+def clean_warehouses(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Warehouse locations with the country mapped; the excluded warehouse ids are dropped.
+
+    Ids and regions are not mapped. Not deduplicated.
+    """
+    df = exclude_records(raw, config.EXCLUDED_WAREHOUSES)
+    df = map_values(df, rules, "country", "country", out="__country")
+    return df.select(*[F.col("__country").alias(c) if c == "country" else c for c in C.WAREHOUSES])
+
+
+def clean_suppliers(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Suppliers with the country mapped and lead time parsed; the excluded records are dropped."""
+    df = exclude_records(raw, config.EXCLUDED_SUPPLIERS)
+    df = map_values(df, rules, "country", "country", out="__country")
+    return df.select(
+        "supplier_id",
+        "supplier_name",
+        "supplier_region",
+        F.col("__country").alias("country"),
+        "preferred_flag",
+        leading_number("lead_time_days").alias("lead_time_days"),
+        "active_flag",
+    )
+
+
+def clean_carriers(raw: DataFrame) -> DataFrame:
+    """Carriers with contracted transit days parsed; the excluded records are dropped.
+
+    Computes no performance metric. Not deduplicated.
+    """
+    df = exclude_records(raw, config.EXCLUDED_CARRIERS)
+    return df.select(
+        *[leading_number(c).alias(c) if c == "contracted_transit_days" else c for c in C.CARRIERS])

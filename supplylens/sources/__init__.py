@@ -7,11 +7,12 @@ from supplylens.sources.raw import (
     raw_path,
     raw_row_counts,
 )
-from supplylens.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
+from supplylens.sources.schemas import PARTNER_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
 from supplylens.sources.sinks import publish_table, state_folder, storage_root, table_path, write_table
 
 __all__ = [
     "MissingColumnsError",
+    "PARTNER_TABLES",
     "RAW_COLUMNS",
     "RAW_TABLES",
     "load_raw_tables",

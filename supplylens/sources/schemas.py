@@ -1,4 +1,9 @@
-"""Declared columns of the twelve raw feeds. Every raw column is nullable text."""
+"""Declared columns of the raw feeds. Every raw column is nullable text.
+
+The twelve feeds in ``RAW_TABLES`` make up a source folder. The partner feeds
+(warehouse locations, suppliers, carriers) are declared too, so their
+cleaning jobs can read them, but a source folder need not hold them.
+"""
 
 from __future__ import annotations
 
@@ -54,9 +59,20 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "shipment_events_raw": (
         "shipment_id", "event_timestamp", "event_type", "event_location", "event_status",
     ),
+    "warehouse_locations_raw": (
+        "warehouse_id", "warehouse_name", "warehouse_type", "region", "country", "timezone", "active_flag",
+    ),
+    "suppliers_raw": (
+        "supplier_id", "supplier_name", "supplier_region", "country", "preferred_flag", "lead_time_days",
+        "active_flag",
+    ),
+    "carrier_performance_raw": (
+        "carrier_id", "carrier_name", "service_level", "region", "contracted_transit_days", "active_flag",
+    ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
+PARTNER_TABLES: tuple[str, ...] = ("warehouse_locations_raw", "suppliers_raw", "carrier_performance_raw")
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_COLUMNS if t not in PARTNER_TABLES)
 
 
 def raw_schema(table: str) -> T.StructType:

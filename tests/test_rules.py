@@ -237,3 +237,37 @@ def test_unified_sales_keeps_every_row(spark):
     assert sales.count() == orders.count() + pos.count() == 3
     assert sorted(x.gross_amount for x in checks.check_negative_gross(sales).collect()) == [
         Decimal("-99.95"), Decimal("-7")]
+
+
+def test_partner_feeds_drop_only_the_excluded_records(spark):
+    r = rules(spark, ("country", "usa", "US"))
+    warehouses = raw(spark, "warehouse_locations_raw",
+                     {"warehouse_id": "WH001", "country": "usa"},
+                     {"warehouse_id": "WH-02", "country": "usa", "region": "east"},
+                     {"warehouse_id": "WH-03", "country": "Canada"},
+                     {"warehouse_id": None, "country": "usa"})
+    out = staging.clean_warehouses(warehouses, r)
+    assert sorted((w.warehouse_id, w.country, w.region) for w in out.collect()) == [
+        ("WH-02", "US", "east"), ("WH-03", "Canada", None)]
+    assert dimensions.dim_warehouses(out).columns[0] == "warehouse_id"
+
+    suppliers = raw(spark, "suppliers_raw",
+                    {"supplier_id": "SUP-004", "supplier_name": "Delta Plastic Works", "lead_time_days": "9"},
+                    {"supplier_id": "SUP-004", "supplier_name": "Delta Plastics", "lead_time_days": "12 days"},
+                    {"supplier_id": None, "supplier_name": "Other Works", "country": "usa", "lead_time_days": "x"},
+                    {"supplier_id": None, "supplier_name": "Delta Plastic Works"})
+    out = dimensions.dim_suppliers(staging.clean_suppliers(suppliers, r))
+    got = sorted((s.supplier_id or "", s.supplier_name, s.country, s.lead_time_days) for s in out.collect())
+    assert got == [("", "Other Works", "US", Decimal(0)), ("SUP-004", "Delta Plastics", None, Decimal(12))]
+
+    carriers = raw(spark, "carrier_performance_raw",
+                   {"carrier_id": "CAR-004", "carrier_name": "Harbor Route Express", "service_level": "Express"},
+                   {"carrier_id": "CAR-004", "carrier_name": "HarborRoute Express", "service_level": "Air",
+                    "contracted_transit_days": "3"},
+                   {"carrier_id": "CAR-004", "carrier_name": "HarborRoute Express", "service_level": "Air",
+                    "contracted_transit_days": "3"},
+                   {"carrier_id": "CAR-004", "carrier_name": "HarborRoute Express", "service_level": "Ground",
+                    "contracted_transit_days": "5"})
+    out = dimensions.dim_carriers(staging.clean_carriers(carriers))
+    assert sorted((c.service_level, c.contracted_transit_days) for c in out.collect()) == [
+        ("Air", Decimal(3)), ("Ground", Decimal(5))]
