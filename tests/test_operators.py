@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from supplylens.operators import (
     MappingRules,
+    exclude_records,
     find_coverage_gaps,
     find_orphans,
     keep_first,
@@ -90,6 +91,19 @@ def test_orphans_without_broadcast_give_the_same_rows(spark):
     assert small == large == [2, 3, 5]
 
 
+def test_exclude_records_follows_sql_not_semantics(spark):
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 2), (None, "x", 3), (None, "y", 4), ("b", None, 5), ("c", "z", 6)],
+        "k string, v string, n int")
+    # Row 3 compares NULL = 'a' and 'x' = 'x' (unknown): dropped; row 4 has 'y' = 'x' false: kept.
+    assert sorted(r.n for r in exclude_records(df, [{"k": "a", "v": "x"}]).collect()) == [2, 4, 5, 6]
+    # A one-column record also drops every NULL in that column.
+    assert sorted(r.n for r in exclude_records(df, [{"k": "b"}]).collect()) == [1, 2, 6]
+    both = exclude_records(df, [{"k": "a", "v": "x"}, {"k": "b"}])
+    assert sorted(r.n for r in both.collect()) == [2, 6]
+    assert exclude_records(df, []).count() == 6
+
+
 def test_top_n_and_sorted_sample(spark):
     df = spark.createDataFrame([("b", Decimal(5)), ("a", Decimal(5)), ("c", Decimal(9)), ("d", None)],
                                "k string, v decimal(28,4)")
