@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A forest of stars is final: every node has one edge, and no centre has an edge itself.
         centres = new.select(F.col("b").alias("a")).distinct()
         repeated = new.groupBy("a").count().where("count > 1").select("a")
-        if new.join(centres, "a", "left_semi").unionByName(repeated).isEmpty():
+        if new.select("a").join(centres, "a", "left_semi").unionByName(repeated).isEmpty():
             return (new.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .unionByName(centres.select(F.col("a").alias("node"), F.col("a").alias("component"))))
         links = new
