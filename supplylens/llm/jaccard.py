@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.rolling import BYTE_CODES, mixed
+from supplylens.llm.rolling import BYTE_CODES, mixed, overlap_counts, reachable
 from supplylens.llm.shared import connected_components, durable, join_measured
 
 WORDS = 5
@@ -149,28 +149,9 @@ def set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
 def linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
     """For each set the first one that it can reach through pairs at or above the threshold."""
     size = np.array([len(s) for s in sets])
-    value, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), size)
-    shared = count[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)  # exact: sums of ones far below 2**24
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    width = 4096
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [low, low + width])
-        held = np.zeros((len(sets), width), np.float32)
-        held[owner[a:b], column[a:b] - low] = 1
-        common += held @ held.T
+    common = overlap_counts(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), len(sets))
     near = 100 * common.astype(np.int64) >= threshold * (size[:, None] + size[None, :] - common.astype(np.int64))
-    first = np.arange(len(sets))
-    while True:
-        least = np.where(near, first[None, :], len(sets)).min(axis=1)
-        least = np.minimum(first, least)
-        least = least[least]
-        if (least == first).all():
-            return first
-        first = least
+    return reachable(near)
 
 
 def verify_block(table: pa.Table, threshold: int) -> pa.Table:

@@ -84,9 +84,9 @@ def votes(counts: np.ndarray, model: VotingModel) -> np.ndarray:
     return (weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1)
 
 
-def slabs(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def slabs(batch: pa.RecordBatch, name: str = "_text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of a batch with about ``SLAB_BYTES`` of text and at most 512 rows each."""
-    texts = [t or b"" for t in batch.column("_text").to_pylist()]
+    texts = [t or b"" for t in batch.column(name).cast(pa.binary()).to_pylist()]
     low, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text)
@@ -102,10 +102,11 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([part.column("quality"), pa.array(rows, pa.binary())], names=["quality", "counts"])
 
 
-def score_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+def score_batches(batches: Iterator[pa.RecordBatch], model, name: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in slabs(batch):
-            yield part.drop_columns(["_text"]).append_column("score", pa.array(votes(term_counts(texts), model.value)))
+        for part, texts in slabs(batch, name):
+            rest = part.drop_columns(["_text"]) if name == "_text" else part
+            yield rest.append_column("score", pa.array(votes(term_counts(texts), model.value)))
 
 
 def is_held_out(doc_id) -> F.Column:
@@ -142,9 +143,10 @@ def score_quality(docs: DataFrame, model: VotingModel | None, keep: list[str]) -
     if model is None:
         return docs.select(*keep, F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(*keep, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("_text"))
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.drop("_text").schema)
-    return texts.mapInArrow(lambda b: score_batches(b, shared), schema + "score double")
+    name = "text" if "text" in keep else "_text"
+    rows = docs.select(*keep) if name in keep else docs.select(*keep, F.col("text").alias(name))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.drop("_text").schema)
+    return rows.mapInArrow(lambda b: score_batches(b, shared, name), schema + "score double")
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rolling 64-bit hashes over byte buffers, vectorised with numpy.
+"""Hashes of byte buffers and comparisons of sets, vectorised with numpy.
 
 A hash of the bytes ``[i, i + 2**k)`` is built by doubling: two neighbouring
 hashes of half the length make one of the full length. All functions are pure
@@ -45,3 +45,33 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         span *= 2
     rest = width - span
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def overlap_counts(owner: np.ndarray, value: np.ndarray, sets: int) -> np.ndarray:
+    """How many values each two of ``sets`` sets have in common; ``value[i]`` is in set ``owner[i]``."""
+    common = np.zeros((sets, sets), np.float32)  # exact: sums of ones far below 2**24
+    _, column, count = np.unique(value, return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    if not shared.any():
+        return common
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    width = 4096
+    for low in range(0, int(column[-1]) + 1, width):
+        first, last = np.searchsorted(column, [low, low + width])
+        held = np.zeros((sets, min(width, int(column[-1]) + 1 - low)), np.float32)
+        held[owner[first:last], column[first:last] - low] = 1
+        common += held @ held.T
+    return common
+
+
+def reachable(near: np.ndarray) -> np.ndarray:
+    """The first row that each row can reach through a symmetric matrix of links."""
+    first = np.arange(len(near))
+    while True:
+        least = np.minimum(first, np.where(near, first[None, :], len(near)).min(axis=1))
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least

@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and cut from its lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors can read.
 
-    The folder comes from ``spark.checkpoint.dir``. A local session without one
-    gets a temporary folder; a cluster session without one is an error, as a
+    It comes from ``spark.checkpoint.dir``. A local session without one gets a
+    temporary folder; a cluster session without one is an error, as a
     machine-local folder would lose data with its machine.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not context.master.startswith("local["):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and cut from its lineage."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
