@@ -320,8 +320,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     found = durable(settled(texts.mapInArrow(lambda b: segment_batches(b, min_length), SEGMENTS)))
     copies, open_ = found.where("repeated"), found.where("not repeated")
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
-    sliced = durable(join_measured(texts, wanted, "doc_id").mapInArrow(
+    wanted = durable(open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
+    sliced = durable(join_measured(texts, wanted, "doc_id", row_bytes=F.size("wanted") * 40 + 64).mapInArrow(
         lambda b: slice_segments(b, min_length), "anchor long, doc_id long, start long, text binary"))
     crowded = sliced.groupBy("anchor").count().where(F.col("count") > GROUP_SEGMENTS).select("anchor")
     compared = (sliced.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
@@ -331,24 +331,35 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
             .unionByName(settled(windows).where("repeated").select("doc_id", "start", "windows")))
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the runs out of their texts."""
+def span_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+    """Maximal spans that the windows of a document cover: starts and ends as 64-bit integers."""
     for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, runs in zip(batch.column("text_bytes").to_pylist(), batch.column("runs").to_pylist()):
-            text, parts, end, cut, count = text or b"", [], 0, 0, 0
-            begin = 0
-            for run in runs or ():
-                if run["start"] > end or not count:
-                    parts.append(text[end: run["start"]])
-                    cut, count, begin = cut + end - begin, count + 1, run["start"]
-                end = max(end, min(run["start"] + run["windows"] + min_length - 1, len(text)))
-            parts.append(text[end:])
-            kept.append(b"".join(parts))
-            removed.append(cut + end - begin)
-            spans.append(count)
-        out = batch.drop_columns(["runs", "text_bytes"])
-        for name, values, kind in (("kept", kept, pa.binary()), ("n_removed", removed, pa.int64()), ("n_spans", spans, pa.int64())):
+        spans = []
+        for runs in batch.column("runs").to_pylist():
+            found: list[int] = []
+            for run in runs:
+                end = run["start"] + run["windows"] + min_length - 1
+                if found and run["start"] <= found[-1]:
+                    found[-1] = max(found[-1], end)
+                else:
+                    found += run["start"], end
+            spans.append(np.array(found, np.int64).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(spans, pa.binary())], names=["_doc", "_spans"])
+
+
+def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the spans out of their texts."""
+    for batch in batches:
+        kept, removed, count = [], [], []
+        for text, spans in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist()):
+            text = text or b""
+            # Rows that repeat an id with another text may be shorter than the spans say.
+            edges = np.minimum(np.frombuffer(spans or b"", np.int64), len(text)).tolist()
+            kept.append(b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
+            removed.append(len(text) - len(kept[-1]))
+            count.append(len(edges) // 2)
+        out = batch.drop_columns(["_spans", "_text"])
+        for name, values, kind in (("kept", kept, pa.binary()), ("n_removed", removed, pa.int64()), ("n_spans", count, pa.int64())):
             out = out.append_column(name, pa.array(values, kind))
         yield out
 
@@ -364,14 +375,15 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str
     ``doc_id``. Rows that repeat a ``doc_id`` are taken for one document.
     """
     keep = keep or ["doc_id"]
-    runs = (find_repeats(docs, min_length).groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs")))
-    texts = docs.select(*keep, F.col("doc_id").cast("long").alias("_doc"), F.col("text").cast("binary").alias("text_bytes"))
-    texts = texts.withColumn("n_bytes", F.coalesce(F.octet_length("text_bytes"), F.lit(0)).cast("long"))
-    joined = join_measured(texts, durable(runs), "_doc", "left").drop("_doc")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("runs", "text_bytes").schema)
-    return joined.select(*[c for c in joined.columns if c not in ("runs", "text_bytes")], "runs", "text_bytes").mapInArrow(
-        lambda b: cut_batches(b, min_length), f"{schema}, kept binary, n_removed long, n_spans long")
+    spans = durable(find_repeats(docs, min_length).groupBy(F.col("doc_id").alias("_doc"))
+                    .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
+                    .mapInArrow(lambda b: span_batches(b, min_length), "_doc long, _spans binary"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    texts = docs.select(*[c for c in keep if c != "n_bytes"], F.col("doc_id").cast("long").alias("_doc"), size.alias("n_bytes"),
+                        F.col("text").cast("binary").alias("_text"))
+    joined = join_measured(texts, spans, "_doc", "left", F.octet_length("_spans") + 64).drop("_doc")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("_spans", "_text").schema)
+    return joined.mapInArrow(cut_batches, f"{schema}, kept binary, n_removed long, n_spans long")
 
 
 def removed_repeats(spark, sf_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows up to which one side of a join is broadcast; beyond that the join is a shuffle join.
-BROADCAST_ROWS = 1_000_000
+#: Size up to which one side of a join is broadcast; beyond that the join is a shuffle join.
+BROADCAST_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +35,13 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                  max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join that broadcasts ``small`` only after counting that it has at most ``max_rows`` rows."""
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    return large.join(F.broadcast(small) if fits else small.hint("shuffle_merge"), on, how)
+def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", row_bytes: Column | int = 64) -> DataFrame:
+    """Join that broadcasts ``small`` only after measuring that it has at most ``BROADCAST_BYTES``.
+
+    ``row_bytes`` tells the size of a row, where rows hold lists or byte strings.
+    """
+    size = small.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small.hint("shuffle_merge"), on, how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
