@@ -1,11 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles: a grouped prefix join.
 
 Shingles get one global order, rare ones first. Two sets that are similar
-enough must then share a shingle within their first few, the prefix. Documents
-with the same size and the same prefix collapse into one group, and only
-groups that share a prefix shingle are candidates. Groups that chain together
-through such shingles form a bundle; the documents of a bundle are expanded
-and verified exactly, in blocks of bounded size.
+enough must then share several shingles within their first few, the prefix.
+Documents with the same size and the same prefix collapse into one group, and
+only groups that share enough of their prefixes are candidates. Groups that
+chain together in this way form a bundle; the documents of a bundle are
+expanded and verified exactly, in blocks of bounded size.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -26,6 +26,10 @@ WORDS = 5
 THRESHOLD = 80
 #: Counters that estimate how common a shingle is; they only set the order of shingles, so collisions cost no result.
 COUNTERS = 1 << 20
+#: Prefix shingles that similar documents share at least, if their sets are that large.
+SHARED = 4
+#: Groups with one prefix shingle up to which all their pairs are counted; more are taken for candidates as they are.
+COUNTED_GROUPS = 32
 SLICE = 1 << 14
 #: Documents of one side of a verified block.
 BLOCK_DOCS = 512
@@ -126,11 +130,11 @@ def prefix_batches(batches: Iterator[pa.RecordBatch], counters, words: int, thre
             np.add.at(prints[0], owner, mixed(value + np.uint64(11)))
             np.add.at(prints[1], owner, mixed(value ^ np.uint64(0x5555555555555555)))
             order = np.lexsort((value, common[(value & np.uint64(COUNTERS - 1)).astype(np.int64)], owner))
-            # Sets of n elements that reach the threshold share more than the rest of n * threshold / 100.
-            length = size - -(-size * threshold // 100) + 1
+            # Similar sets share n * threshold / 100 shingles or more; the first few of them lie within this length.
+            length = np.minimum(size, size - -(-size * threshold // 100) + SHARED)
             place = np.arange(len(value)) - (end - size)[owner]
             prefix = value[order][place < length[owner]].view(np.int64)
-            offsets = np.append(0, np.cumsum(np.minimum(length, size))).astype(np.int32)
+            offsets = np.append(0, np.cumsum(length)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(size.astype(np.int64)), pa.array(prints[0].view(np.int64)),
                 pa.array(prints[1].view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix)),
@@ -185,10 +189,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, threshold: int =
     sets = (prefixes.where("doc_id is not null and n_shingles > 0")
             .groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.first("prefix").alias("prefix")))
     sets = durable(sets.withColumn("prefix_key", F.xxhash64("n_shingles", "prefix")))
-    groups = sets.groupBy("prefix_key").agg(F.min("first_id").alias("group_id"), F.first("prefix").alias("prefix"))
-    entries = groups.select("group_id", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("group_id").alias("b"), F.max("group_id").alias("top")).where("b < top")
-    chained = entries.join(shared, "shingle").select(F.col("group_id").alias("a"), "b")
+    groups = sets.groupBy("prefix_key").agg(F.min("first_id").alias("group_id"), F.first("prefix").alias("prefix"),
+                                            F.first("n_shingles").alias("size"))
+    entries = groups.select("group_id", "size", F.explode("prefix").alias("shingle"))
+    common = entries.groupBy("shingle").agg(F.min("group_id").alias("first_group"), F.count("*").alias("groups")).where("groups > 1")
+    entries = durable(entries.join(common, "shingle"))
+    few = entries.where(F.col("groups") <= COUNTED_GROUPS)
+    left, right = (few.select("shingle", F.col("group_id").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
+    least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    paired = (left.join(right, "shingle").where((F.col("a") > F.col("b")) & (100 * least >= threshold * most))
+              .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(most).alias("most"))
+              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("most") * threshold / 100))).select("a", "b"))
+    chained = paired.unionByName(entries.where(F.col("groups") > COUNTED_GROUPS).select(F.col("group_id").alias("a"), F.col("first_group").alias("b")))
     # A group's own documents chain to its first one in the same way.
     within = sets.join(groups.select("prefix_key", "group_id"), "prefix_key").select(F.col("first_id").alias("a"), F.col("group_id").alias("b"))
     bundles = connected_components(chained.unionByName(within))

@@ -48,9 +48,10 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize(("words", "threshold", "block"), [(3, 90, 512), (5, 80, 4)])
-def test_components_match_all_pairs(spark, monkeypatch, words, threshold, block):
+@pytest.mark.parametrize(("words", "threshold", "block", "counted"), [(3, 90, 512, 32), (5, 80, 4, 2)])
+def test_components_match_all_pairs(spark, monkeypatch, words, threshold, block, counted):
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
+    monkeypatch.setattr(jaccard, "COUNTED_GROUPS", counted)
     rows = made_up_rows()
     sets = {i: shingles(t, words) for i, t in rows}
     pairs = [(a, b) for a in sets for b in sets
