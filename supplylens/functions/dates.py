@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.sqlexpr import ident, literal
 
-# The four accepted date shapes, digits only, always with a two-digit day.
-SLASH_MONTH_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"  # MM/DD/YYYY
-SLASH_SHORT_MONTH = r"^[0-9]/[0-9]{2}/[0-9]{4}$"  # M/DD/YYYY
-SLASH_YEAR_FIRST = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"  # YYYY/MM/DD
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"  # YYYY-MM-DD
+# Accepted date shapes, each with the pattern that reads it. Days always have two digits.
+ACCEPTED_DATES = (
+    (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    (r"\d/\d\d/\d{4}", "M/dd/yyyy"),
+    (r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+    (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+)
 
 # ISO date-time: date, optional time (HH:MM, optional :SS and fraction),
 # optional Z or +HH:MM / -HH:MM offset. Between date and time there may be
@@ -34,19 +36,17 @@ DATE_TIME_SEPARATOR = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[\sT]*"
 SECOND_FRACTION = r"[.][0-9]+$"
 
 
+def whole(shape: str) -> str:
+    """A regex for texts that are ``shape`` from the first to the very last character."""
+    return rf"\A{shape}\z"
+
+
 def parse_date_sql(col: str) -> str:
     """SQL text of :func:`parse_date`."""
-    c = ident(col)
-    return (
-        "try_to_date(CASE"
-        f" WHEN {c} RLIKE {literal(SLASH_MONTH_FIRST)}"
-        f" THEN concat(substring({c}, 7, 4), '-', substring({c}, 1, 2), '-', substring({c}, 4, 2))"
-        f" WHEN {c} RLIKE {literal(SLASH_SHORT_MONTH)}"
-        f" THEN concat(substring({c}, 6, 4), '-0', substring({c}, 1, 1), '-', substring({c}, 3, 2))"
-        f" WHEN {c} RLIKE {literal(SLASH_YEAR_FIRST)} THEN translate({c}, '/', '-')"
-        f" WHEN {c} RLIKE {literal(ISO_DATE)} THEN {c}"
-        " END, 'yyyy-MM-dd')"
-    )
+    text = ident(col)
+    tries = [f"try_to_date(CASE WHEN {text} RLIKE {literal(whole(shape))} THEN {text} END, '{pattern}')"
+             for shape, pattern in ACCEPTED_DATES]
+    return f"coalesce({', '.join(tries)})"
 
 
 def parse_date(col: str) -> Column:

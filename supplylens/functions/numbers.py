@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from supplylens.functions.sqlexpr import ident, literal
 
 MONEY = "decimal(18,4)"
+EXACT = "decimal(38,18)"  # for values that are rounded later, so that they are rounded once
 
 LEADING_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 
-def leading_number_sql(text_sql: str) -> str:
+def leading_number_sql(text_sql: str, kind: str = MONEY) -> str:
     """SQL text of the leading number of the SQL expression ``text_sql``."""
     token = f"regexp_extract({text_sql}, {literal(LEADING_NUMBER)}, 1)"
-    return f"CASE WHEN ({text_sql}) IS NOT NULL THEN try_cast(CASE WHEN {token} = '' THEN '0' ELSE {token} END AS {MONEY}) END"
+    return f"CASE WHEN ({text_sql}) IS NOT NULL THEN try_cast(CASE WHEN {token} = '' THEN '0' ELSE {token} END AS {kind}) END"
 
 
 def starts_with_digit_sql(text_sql: str) -> str:
@@ -60,4 +61,4 @@ def guarded_number(col: str, fallback: str | int) -> Column:
 def clean_amount(col: str, sentinel: str = "unknown", scale: int = 2) -> Column:
     """Replace every ``sentinel`` substring by ``0``, read the number, round to ``scale`` places."""
     replaced = f"replace({ident(col)}, {literal(sentinel)}, '0')"
-    return F.expr(f"CAST(round({leading_number_sql(replaced)}, {int(scale)}) AS {MONEY})")
+    return F.expr(f"try_cast(round({leading_number_sql(replaced, EXACT)}, {int(scale)}) AS {MONEY})")

@@ -6,8 +6,8 @@ report jobs are lazy; build jobs write their tables (replacing earlier
 contents) and return a small summary read back from what they wrote.
 
 Build jobs write under ``location`` when given; otherwise under the
-session's ``spark.checkpoint.dir`` (shared storage on a cluster), falling
-back to the SQL warehouse folder. Jobs that depend on the reporting date
+session's ``spark.checkpoint.dir`` (shared storage on a cluster), in a folder
+of their source; a local session falls back to the SQL warehouse folder. Jobs that depend on the reporting date
 take ``as_of``; it defaults to today's UTC date.
 """
 
@@ -19,10 +19,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.plans import checks, quality, reports
+from supplylens.plans import checks, dimensions, quality, reports, staging
 from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, STAGING_TABLES, SupplyChainModel
 from supplylens.sources import load_raw_tables as _load_raw
-from supplylens.sources import raw_row_counts, storage_root, table_path, write_table
+from supplylens.sources import load_source, raw_row_counts, storage_root, table_path, write_table
 
 AsOf = dt.date | str | None
 
@@ -315,18 +315,51 @@ def weekly_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekly_sales_calendar(_model(spark, source_dir).table("commercial_sales"))
 
 
+# Partner feeds, which a source folder may lack.
+
+def _country_rules(spark: SparkSession, source_dir: str):
+    return staging.mapping_rules(staging.clean_taxonomy(load_source(spark, "taxonomy_lookup_raw", source_dir)))
+
+
+def clean_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse locations with standard country names, without the excluded warehouse."""
+    return staging.clean_warehouses(load_source(spark, "warehouse_locations_raw", source_dir), _country_rules(spark, source_dir))
+
+
+def clean_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers with standard country names and lead times as numbers, without the excluded supplier."""
+    return staging.clean_suppliers(load_source(spark, "suppliers_raw", source_dir), _country_rules(spark, source_dir))
+
+
+def clean_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carriers with contracted transit days as numbers, without the excluded carrier."""
+    return staging.clean_carriers(load_source(spark, "carrier_performance_raw", source_dir))
+
+
+def dim_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.dim_warehouses(clean_warehouses(spark, source_dir))
+
+
+def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.dim_suppliers(clean_suppliers(spark, source_dir))
+
+
+def dim_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.dim_carriers(clean_carriers(spark, source_dir))
+
+
 # Builds.
 
 def build_staging_tables(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Write the twelve cleaned feeds (replacing old contents) and count their rows."""
     model = _model(spark, source_dir)
-    return written_row_counts(spark, model.materialize(STAGING_TABLES, storage_root(spark, location)))
+    return written_row_counts(spark, model.materialize(STAGING_TABLES, storage_root(spark, location, source_dir)))
 
 
 def build_dimensions(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Write the product, customer and date dimensions and count their rows."""
     model = _model(spark, source_dir)
-    return written_row_counts(spark, model.materialize(DIMENSION_TABLES, storage_root(spark, location)))
+    return written_row_counts(spark, model.materialize(DIMENSION_TABLES, storage_root(spark, location, source_dir)))
 
 
 # Cleaned feeds that more than one mart reads.
@@ -341,7 +374,7 @@ def build_marts(spark: SparkSession, source_dir: str, as_of: AsOf = None, locati
     first, and each mart is written before the next one reads it, so no
     cleaning runs twice and every mart starts from files.
     """
-    root = storage_root(spark, location)
+    root = storage_root(spark, location, source_dir)
     model = _model(spark, source_dir, as_of)
     model.materialize(_SHARED_BY_MARTS, table_path(root, "work/marts"))
     return written_row_counts(spark, model.materialize(MART_TABLES, root))
@@ -359,7 +392,7 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None, loc
     The tables the checks read are written to a work folder first, so every
     check starts from files and all checks run in one job.
     """
-    root = storage_root(spark, location)
+    root = storage_root(spark, location, source_dir)
     model = _model(spark, source_dir, as_of)
     model.materialize(STAGING_TABLES + DIMENSION_TABLES + MART_TABLES, table_path(root, "work/quality_report"))
     return spark.read.parquet(_write_quality_report(model, root))
@@ -373,7 +406,7 @@ def refresh_all(spark: SparkSession, source_dir: str, as_of: AsOf = None, locati
     rerun, so rerunning after a failure gives the same result. Returns the
     row count of every written table (22 rows).
     """
-    root = storage_root(spark, location)
+    root = storage_root(spark, location, source_dir)
     model = _model(spark, source_dir, as_of)
     # Reading every feed checks its declared columns before anything is written.
     _load_raw(spark, source_dir)
@@ -389,6 +422,6 @@ def publish_product_performance(
     spark: SparkSession, source_dir: str, location: str | None = None, as_of: AsOf = None,
 ) -> DataFrame:
     """Write the scorecard as Parquet to ``location`` (replacing old contents) and read it back."""
-    path = location or table_path(storage_root(spark), "published/product_performance")
+    path = location or table_path(storage_root(spark, source=source_dir), "published/product_performance")
     write_table(_model(spark, source_dir, as_of).table("product_performance"), path)
     return spark.read.parquet(path)

@@ -5,15 +5,13 @@ from supplylens.operators.calendar import add_calendar_fields, calendar_fields,
 from supplylens.operators.dedup import distinct_rows, keep_first
 from supplylens.operators.joins import combine_rollups, enrich, find_coverage_gaps, find_orphans
 from supplylens.operators.lookup import MappingRules, map_values, map_values_flagged, map_values_scoped
-from supplylens.operators.measures import add_elapsed_days, add_guarded_ratio, elapsed_days, guarded_ratio
+from supplylens.operators.measures import elapsed_days, guarded_ratio
 from supplylens.operators.ranking import rank_desc, sorted_sample, top_n, value_range
 from supplylens.operators.sets import exclude_records, union_sources
 
 __all__ = [
     "MappingRules",
     "add_calendar_fields",
-    "add_elapsed_days",
-    "add_guarded_ratio",
     "calendar_fields",
     "combine_rollups",
     "date_bounds",

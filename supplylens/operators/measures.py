@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def elapsed_days(start: Column, end: Column, fractional: bool) -> Column:
-    """Signed days from ``start`` to ``end``: whole days for dates, fractional for timestamps."""
-    if fractional:
-        return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(86400.0)
-    return F.datediff(end, start)
+    """Signed days from ``start`` to ``end``: whole days for dates, fractional for zoneless timestamps.
 
-
-def add_elapsed_days(df: DataFrame, name: str, start: str, end: str, fractional: bool = False) -> DataFrame:
-    """Add ``name`` = signed days from ``start`` to ``end`` (NULL if either is NULL)."""
-    return df.withColumn(name, elapsed_days(F.col(start), F.col(end), fractional))
+    Clock readings are subtracted as they are, so the session's time zone and
+    its clock changes play no part.
+    """
+    if not fractional:
+        return F.datediff(end, start)
+    second_of_day = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return (F.datediff(end, start) * 86400 + second_of_day(end) - second_of_day(start)) / F.lit(86400.0)
 
 
 def guarded_ratio(num: Column, den: Column, positive_only: bool = False) -> Column:
@@ -23,7 +23,3 @@ def guarded_ratio(num: Column, den: Column, positive_only: bool = False) -> Colu
     n, d = num.cast("double"), den.cast("double")
     ok = d > 0 if positive_only else d != 0
     return F.when(ok, n / d)
-
-
-def add_guarded_ratio(df: DataFrame, name: str, num: str, den: str, positive_only: bool = False) -> DataFrame:
-    return df.withColumn(name, guarded_ratio(F.col(num), F.col(den), positive_only))

@@ -142,7 +142,10 @@ def _campaigns(dedupe: bool) -> str:
 
 
 # Unit cost: every 'unknown' replaced by '0' before reading the number.
-UNIT_COST = n("replace(p.unit_cost, 'unknown', '0')")
+# Read with all its places, so that it is rounded once.
+COST_TOKEN = f"regexp_extract(replace(p.unit_cost, 'unknown', '0'), {NUMBER_RE}, 1)"
+UNIT_COST = (f"(CASE WHEN p.unit_cost IS NULL THEN NULL WHEN {COST_TOKEN} = '' THEN 0"
+             f" ELSE coalesce(try_cast({COST_TOKEN} AS DECIMAL(38,18)), try_cast({COST_TOKEN} AS DOUBLE)::DECIMAL(38,18)) END)")
 
 CTES: dict[str, tuple[tuple[str, ...], str]] = {
     "tax": ((), "SELECT mapping_type, trim(raw_value) AS raw_value, trim(standard_value) AS standard_value, domain,"

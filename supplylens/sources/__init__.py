@@ -2,19 +2,29 @@
 
 from supplylens.sources.raw import (
     MissingColumnsError,
+    feed_files,
     load_raw_tables,
     load_source,
     raw_path,
     raw_row_counts,
 )
 from supplylens.sources.schemas import PARTNER_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
-from supplylens.sources.sinks import publish_table, state_folder, storage_root, table_path, write_table
+from supplylens.sources.sinks import (
+    fresh_if_changed,
+    publish_table,
+    state_folder,
+    storage_root,
+    table_path,
+    write_table,
+)
 
 __all__ = [
     "MissingColumnsError",
     "PARTNER_TABLES",
     "RAW_COLUMNS",
     "RAW_TABLES",
+    "feed_files",
+    "fresh_if_changed",
     "load_raw_tables",
     "load_source",
     "publish_table",

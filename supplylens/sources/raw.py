@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
+from supplylens.sources.schemas import RAW_COLUMNS, RAW_TABLES
 
 
 class MissingColumnsError(ValueError):
@@ -19,44 +19,24 @@ def raw_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet") if "://" not in location else f"{location.rstrip('/')}/{name}.parquet"
 
 
-# Feeds whose columns were already checked, per Spark application:
-# (application id, path) -> whether every declared column is stored as text.
-_CHECKED: dict[tuple[str, str], bool] = {}
-
-
-def _check_columns(spark: SparkSession, name: str, path: str, fmt: str) -> bool:
-    """Fail when the feed lacks a declared column; report whether all of them are text."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    stored = dict(reader.load(path).dtypes)
-    missing = [c for c in RAW_COLUMNS[name] if c not in stored]
-    if missing:
-        raise MissingColumnsError(f"raw table {name} lacks declared column(s): {', '.join(missing)}")
-    return all(stored[c] == "string" for c in RAW_COLUMNS[name])
-
-
 def load_source(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
     """Full scan of one raw feed, with exactly its declared columns as nullable strings.
 
-    The feed's stored columns are checked the first time a Spark application
-    reads it: a feed that lacks a declared column fails with an error naming
-    the table and the columns; extra columns are ignored. Later reads use the
-    declared schema directly. Values are neither trimmed nor re-cased and
-    ``''`` stays distinct from NULL.
+    A feed that lacks a declared column fails with an error naming the table
+    and the columns, on every load, as feeds are replaced in place; extra
+    columns are ignored. Values are neither trimmed nor re-cased and ``''``
+    stays distinct from NULL.
     """
     if name not in RAW_COLUMNS:
         raise KeyError(f"unknown raw table {name!r}; known: {', '.join(RAW_TABLES)}")
-    path = raw_path(location, name) if fmt == "parquet" else location
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        _CHECKED[key] = _check_columns(spark, name, path, fmt)
-    if _CHECKED[key] and fmt == "parquet":
-        return spark.read.schema(raw_schema(name)).parquet(path)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(path).select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[name]])
+    feed = reader.load(raw_path(location, name) if fmt == "parquet" else location)
+    missing = [c for c in RAW_COLUMNS[name] if c not in feed.columns]
+    if missing:
+        raise MissingColumnsError(f"raw table {name} lacks declared column(s): {', '.join(missing)}")
+    return feed.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[name]])
 
 
 def load_raw_tables(spark: SparkSession, location: str, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
@@ -74,3 +54,10 @@ def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a feed as they are now: ``file``, ``size`` and ``modified``."""
+    return spark.read.parquet(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified")).distinct()

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from supplylens.operators import MappingRules
 from supplylens.plans import columns as C
 from supplylens.plans import staging
-from supplylens.sources import load_source, state_folder, table_path
+from supplylens.sources import feed_files, fresh_if_changed, load_source, raw_path, state_folder, table_path
 
 
 class OrderLineTarget:
@@ -97,23 +97,30 @@ def merge_batches(
     return target.table()
 
 
-def order_year_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
+def order_year_batches(raw: DataFrame, version: str) -> list[tuple[str, DataFrame]]:
     """Split the feed into arrival batches by the year of each line's order date text.
 
     Lines dated 2023, lines dated 2024, then every other line (other years,
-    unparseable or missing dates); together they are the whole feed.
+    unparseable or missing dates); together they are the whole feed. Batches
+    are named after the feed's ``version``, so those of a changed feed are new.
     """
     year = F.regexp_extract(F.col("order_date"), r"(20\d\d)", 1)
     return [
-        ("orders-2023", raw.where(year == "2023")),
-        ("orders-2024", raw.where(year == "2024")),
-        ("orders-other", raw.where(F.coalesce(~year.isin("2023", "2024"), F.lit(True)))),
+        (f"orders-2023-{version}", raw.where(year == "2023")),
+        (f"orders-2024-{version}", raw.where(year == "2024")),
+        (f"orders-other-{version}", raw.where(F.coalesce(~year.isin("2023", "2024"), F.lit(True)))),
     ]
 
 
 def merge_sales_order_batches(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the sales order feed, arriving as yearly batches, into the cleaned order-line table."""
-    root = location or state_folder(spark, "merges/sales_order_lines", source_dir)
+    """Merge the sales order feed, arriving as yearly batches, into the cleaned order-line table.
+
+    Batches of files that were merged before are skipped. When such a file has
+    been replaced or removed, the table starts afresh.
+    """
+    files = feed_files(spark, raw_path(source_dir, "sales_orders_raw"))
+    root = fresh_if_changed(spark, files, location or state_folder(spark, "merges/sales_order_lines", source_dir))
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64("file", "size", "modified")))).first()[0]
     rules = staging.mapping_rules(staging.clean_taxonomy(load_source(spark, "taxonomy_lookup_raw", source_dir)))
     raw = load_source(spark, "sales_orders_raw", source_dir)
-    return merge_batches(OrderLineTarget(spark, root), order_year_batches(raw), rules)
+    return merge_batches(OrderLineTarget(spark, root), order_year_batches(raw, version), rules)

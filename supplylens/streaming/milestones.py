@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from supplylens import config
 from supplylens.functions import parse_timestamp
-from supplylens.sources import raw_path, raw_schema, state_folder, table_path
+from supplylens.sources import feed_files, fresh_if_changed, raw_path, raw_schema, state_folder, table_path
 
 OUTPUT_COLUMNS = ("shipment_id", "picked_up_ts", "delivered_ts", "event_rows")
 OUTPUT_SCHEMA = "shipment_id string, picked_up_ts timestamp_ntz, delivered_ts timestamp_ntz, event_rows bigint"
@@ -63,18 +63,20 @@ def current_milestones(spark: SparkSession, updates_root: str) -> DataFrame:
 def run_milestone_stream(
     spark: SparkSession, events_path: str, root: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every event file matching ``events_path`` and return the current milestones.
+    """Process every event file at ``events_path`` and return the current milestones.
 
-    ``events_path`` may be one Parquet file or a folder of them; a trailing
-    glob picks up either layout.
-
-    ``root`` holds the stream's checkpoint and its per-batch updates; reuse
-    it to resume after a stop, or to pick up files added since the last run.
+    ``events_path`` is one Parquet file or a folder of them. ``root`` holds the
+    stream's checkpoint and its per-batch updates; reuse it to resume after a
+    stop, or to pick up files added since the last run. When a file that was
+    read has been replaced or removed, the stream starts afresh.
     """
+    root = fresh_if_changed(spark, feed_files(spark, events_path), root)
     reader = spark.readStream.schema(raw_schema("shipment_events_raw"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(events_path.rstrip("/") + "*")
+    # File streams take folders or patterns: a pattern that only this very path fits works for a file, too.
+    path = events_path.rstrip("/")
+    events = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     updates_root = table_path(root, "updates")
     query = (milestone_aggregate(events).writeStream
              .outputMode("update")

@@ -93,3 +93,29 @@ def test_canonical_labels_ignore_case_only(spark):
 def test_key_prefix_repair_is_literal(spark):
     assert one_column(spark, ["sku1", "sku-1", "SKU1", "SKU-1"], repair_key_prefix(F.col("s"))) == [
         "SKU-1", "SKU--1", "SKU1", "SKU-1"]
+
+
+def test_dates_end_where_the_text_ends(spark):
+    assert one_column(spark, ["01/05/2024\n", "1/05/2024\n", "2024-01-05\n", "2024/01/05\r"], parse_date("s")) == [None] * 4
+
+
+def test_amounts_are_rounded_once(spark):
+    from supplylens.functions import clean_amount
+
+    values = ["1.00495", "1.005", "unknown", "1e2", "-2.675x", None]
+    assert [None if v is None else str(v) for v in one_column(spark, values, clean_amount("s"))] == [
+        "1.0000", "1.0100", "0.0000", "100.0000", "-2.6800", None]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from supplylens.operators import elapsed_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = spark.sql("select timestamp_ntz'2024-03-10 01:30:00' a, timestamp_ntz'2024-03-10 03:30:00' b")
+            assert row.select(elapsed_days(F.col("a"), F.col("b"), True)).first()[0] == 2 / 24
+            assert row.select(elapsed_days(F.col("b"), F.col("a"), True)).first()[0] == -2 / 24
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,11 +5,20 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from supplylens import jobs
 from supplylens.plans import staging
-from supplylens.streaming import OrderLineTarget, merge_batches, milestone_aggregate, run_milestone_stream
-from supplylens.sources import load_source
+from supplylens.streaming import (
+    OrderLineTarget,
+    merge_batches,
+    merge_sales_order_batches,
+    milestone_aggregate,
+    run_milestone_stream,
+    stream_shipment_milestones,
+)
+from supplylens.sources import MissingColumnsError, load_source, storage_root, table_path, write_table
 from tests.conftest import data_dir
 from tests.rows import raw, rules
 
@@ -68,3 +77,44 @@ def test_merge_keeps_the_raw_text_rule(spark, scratch_dir):
     target = OrderLineTarget(spark, os.path.join(scratch_dir, "t"))
     merged = merge_batches(target, [("old", old), ("new", new)], tax).collect()
     assert [str(r.order_date) for r in merged] == ["2024-01-05"]
+
+
+def shifted(spark, name, source, folder, keep):
+    """Write a part of a feed in place of what ``folder`` holds under its name."""
+    load_source(spark, name, source).where(keep).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_replaced_feeds_give_fresh_results(spark, scratch_dir):
+    source, feeds, state = data_dir("odd"), os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "state")
+    shifted(spark, "taxonomy_lookup_raw", source, feeds, "true")
+    for keep in ("hash(*) % 4 = 0", "hash(*) % 4 <> 0"):
+        shifted(spark, "sales_orders_raw", source, feeds, keep)
+        shifted(spark, "shipment_events_raw", source, feeds, keep)
+        # A neighbour whose name starts alike is not a part of the feed.
+        shifted(spark, "shipment_events_raw", source, os.path.join(feeds, "shipment_events_raw.parquet.bak"), "true")
+        events = milestone_aggregate(load_source(spark, "shipment_events_raw", feeds))
+        orders = jobs.clean_sales_orders(spark, feeds)
+        for _ in range(2):  # the second run resumes and counts nothing twice
+            streamed = stream_shipment_milestones(spark, feeds, os.path.join(state, "stream"))
+            assert sorted(streamed.collect(), key=str) == sorted(events.collect(), key=str)
+            merged = merge_sales_order_batches(spark, feeds, os.path.join(state, "merge"))
+            assert sorted(merged.collect(), key=str) == sorted(orders.collect(), key=str)
+
+
+def test_columns_are_checked_on_every_load(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "customers_raw.parquet")
+    raw(spark, "customers_raw", {"customer_id": "CUST-1"}).write.parquet(path)
+    assert load_source(spark, "customers_raw", scratch_dir).count() == 1
+    raw(spark, "customers_raw", {"customer_id": "CUST-1"}).drop("tier").write.mode("overwrite").parquet(path)
+    with pytest.raises(MissingColumnsError, match="tier"):
+        load_source(spark, "customers_raw", scratch_dir)
+
+
+def test_sources_have_separate_output_folders(spark, scratch_dir):
+    built = []
+    for name, ids in (("a", ["CAR-1"]), ("b", ["CAR-1", "CAR-2"])):
+        folder = os.path.join(scratch_dir, name)
+        raw(spark, "taxonomy_lookup_raw", {"mapping_type": "x"}).write.parquet(os.path.join(folder, "taxonomy_lookup_raw.parquet"))
+        built.append(storage_root(spark, source=folder))
+        write_table(spark.createDataFrame([(i,) for i in ids], "id string"), table_path(built[-1], "carriers"))
+    assert [spark.read.parquet(table_path(root, "carriers")).count() for root in built] == [1, 2]
