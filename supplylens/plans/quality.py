@@ -125,11 +125,14 @@ CHECKS: tuple[tuple[str, str, Callable[[SupplyChainModel], DataFrame]], ...] = (
 def quality_report(model: SupplyChainModel) -> DataFrame:
     """One row per check: check_name, table_name, severity, failures (full count), status.
 
-    ``failures`` is the row count of the check's output; status is ``pass``
-    when it is 0 and ``warn`` otherwise. Every check has severity ``warn``.
+    ``failures`` is the row count of the check's output, except for the
+    not-null check, which also lists columns without NULLs: there it is the
+    number of NULLs. The status is ``pass`` when it is 0 and ``warn`` otherwise.
+    Every check has severity ``warn``.
     """
+    counted = {check_not_null_keys: F.sum("null_rows")}
     parts = [
-        fn(model).agg(F.count(F.lit(1)).alias("failures"))
+        fn(model).agg(counted.get(fn, F.count(F.lit(1))).alias("failures"))
         .select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "failures")
         for name, table, fn in CHECKS
     ]

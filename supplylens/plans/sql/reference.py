@@ -429,7 +429,9 @@ QUALITY_REPORT_SQL = with_tables(_ALL_CHECK_TABLES, "SELECT check_name, table_na
                                      [f"SELECT '{name}' AS check_name, '{table}' AS table_name,"
                                       f" (SELECT count(*) FROM ({sql})) AS failures"
                                       for name, (table, _, sql) in CHECK_SQL.items()]
-                                     + [f"SELECT 'check_not_null_keys', 'all', {len([c for _, _, cs in NOT_NULL for c in cs])}",
+                                     + ["SELECT 'check_not_null_keys', 'all', "
+                                        + " + ".join(f"(SELECT count(*) FROM {cte} WHERE {c} IS NULL)"
+                                                     for _, cte, cs in NOT_NULL for c in cs),
                                         "SELECT 'check_unique_keys', 'all', (SELECT count(*) FROM ("
                                         + " UNION ALL ".join(
                                             f"SELECT {c} FROM {cte} WHERE {c} IS NOT NULL GROUP BY {c}"
