@@ -10,6 +10,7 @@ from __future__ import annotations
 import array
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 MAX_TOKENS = 2048
 END_ID = 1
-#: Words whose ids a task remembers; beyond that it starts afresh, which costs time but no result.
+#: Words whose ids a Python worker remembers; beyond that it starts afresh, which costs time but no result.
 REMEMBERED_WORDS = 600_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
@@ -58,6 +59,12 @@ class WordIds(dict):
             self[word] = self[stem] + self[tail]
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words that this Python worker has met, kept from one task to the next."""
+    return WordIds(path)
+
+
 def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     """Powers of two that add up to ``tokens``, longest first, none above ``longest``."""
     return [longest] * (tokens // longest) + [
@@ -67,7 +74,7 @@ def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
 def piece_batches(batches: Iterator[pa.RecordBatch], path: str, longest: int) -> Iterator[pa.RecordBatch]:
     """One row for each piece of each document."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    known = WordIds(path)
+    known = word_ids(path)
     end = array.array("I", [END_ID]).tobytes()
     for whole in batches:
         for low in range(0, whole.num_rows, 256):
