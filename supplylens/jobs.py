@@ -19,10 +19,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.plans import checks, dimensions, quality, reports, staging
-from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, STAGING_TABLES, SupplyChainModel
+from supplylens.plans import checks, quality, reports, scorecards, staging
+from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, PARTNER_TABLES, STAGING_TABLES, SupplyChainModel
+from supplylens.sources import RAW_COLUMNS
 from supplylens.sources import load_raw_tables as _load_raw
-from supplylens.sources import load_source, raw_row_counts, storage_root, table_path, write_table
+from supplylens.sources import raw_row_counts, register_feeds, storage_root, table_path, write_table
 
 AsOf = dt.date | str | None
 
@@ -317,35 +318,70 @@ def weekly_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Partner feeds, which a source folder may lack.
 
-def _country_rules(spark: SparkSession, source_dir: str):
-    return staging.mapping_rules(staging.clean_taxonomy(load_source(spark, "taxonomy_lookup_raw", source_dir)))
-
-
 def clean_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse locations with standard country names, without the excluded warehouse."""
-    return staging.clean_warehouses(load_source(spark, "warehouse_locations_raw", source_dir), _country_rules(spark, source_dir))
+    return _model(spark, source_dir).table("warehouses")
 
 
 def clean_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers with standard country names and lead times as numbers, without the excluded supplier."""
-    return staging.clean_suppliers(load_source(spark, "suppliers_raw", source_dir), _country_rules(spark, source_dir))
+    return _model(spark, source_dir).table("suppliers")
 
 
 def clean_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carriers with contracted transit days as numbers, without the excluded carrier."""
-    return staging.clean_carriers(load_source(spark, "carrier_performance_raw", source_dir))
+    return _model(spark, source_dir).table("carriers")
 
 
 def dim_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_warehouses(clean_warehouses(spark, source_dir))
+    return _model(spark, source_dir).table("dim_warehouses")
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_suppliers(clean_suppliers(spark, source_dir))
+    return _model(spark, source_dir).table("dim_suppliers")
 
 
 def dim_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_carriers(clean_carriers(spark, source_dir))
+    return _model(spark, source_dir).table("dim_carriers")
+
+
+# Scorecards and histories.
+
+def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier's actual pickup-to-delivery time beside its contracted transit days."""
+    m = _model(spark, source_dir)
+    return scorecards.carrier_scorecard(m.table("dim_carriers"), m.table("shipment_fulfillment"))
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each supplier's actual lead time, lag and received quantity beside what was promised and ordered."""
+    m = _model(spark, source_dir)
+    return scorecards.supplier_scorecard(m.table("dim_suppliers"), m.table("inbound_supply"))
+
+
+def current_stock(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Latest stock per warehouse and product, with weeks of supply and the shortfall against safety stock."""
+    m = _model(spark, source_dir, as_of)
+    return scorecards.current_stock(m.table("inventory"), m.table("commercial_sales"), m.as_of)
+
+
+def division_sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per product division, by the division in force on each transaction's date."""
+    m = _model(spark, source_dir)
+    versions = staging.product_hierarchy_versions(m.raw("product_hierarchy_raw"), m.rules)
+    return scorecards.division_sales_history(m.table("commercial_sales"), versions)
+
+
+def marketing_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return on marketing spend by platform, region and currency, counting each campaign once."""
+    m = _model(spark, source_dir, dedupe_campaigns=True)
+    return scorecards.marketing_roi(m.table("marketing_metrics"), m.table("campaigns"))
+
+
+def order_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales order from ordered units through shipped units to shipments and deliveries."""
+    m = _model(spark, source_dir)
+    return scorecards.order_fulfillment(m.table("sales_orders"), m.table("shipment_fulfillment"))
 
 
 # Builds.
@@ -425,3 +461,59 @@ def publish_product_performance(
     path = location or table_path(storage_root(spark, source=source_dir), "published/product_performance")
     write_table(_model(spark, source_dir, as_of).table("product_performance"), path)
     return spark.read.parquet(path)
+
+
+def collect_failures(spark: SparkSession, source_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
+    """Write every violating row of every business-rule check as one table and return it read back.
+
+    The tables that the checks read are written to a work folder first, as in
+    :func:`quality_report`.
+    """
+    root = storage_root(spark, location, source_dir)
+    model = _model(spark, source_dir, as_of)
+    model.materialize(STAGING_TABLES + DIMENSION_TABLES + MART_TABLES, table_path(root, "work/failed_records"))
+    path = table_path(root, "failed_records")
+    write_table(quality.failed_records(model), path)
+    return spark.read.parquet(path)
+
+
+def repair_feed_versions(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Write purchase orders, shipments and hierarchy with the latest version by parsed date.
+
+    Returns the keys whose kept date differs from choosing by raw date text.
+    """
+    root = table_path(storage_root(spark, location, source_dir), "repaired")
+    m = _model(spark, source_dir)
+    orders, shipments, hierarchy = (m.raw(n) for n in ("purchase_orders_raw", "shipments_raw", "product_hierarchy_raw"))
+    write_table(staging.clean_purchase_orders(orders, m.rules, "clean"), table_path(root, "purchase_orders"))
+    write_table(staging.clean_shipments(shipments, m.rules, "clean"), table_path(root, "shipments"))
+    write_table(staging.clean_product_hierarchy(hierarchy, m.rules, "clean"), table_path(root, "product_hierarchy"))
+    changed = scorecards.changed_versions
+    return (changed(staging.purchase_order_versions(orders, m.rules), "purchase_orders", "po_id", "po_line_id", "po_create_date")
+            .unionByName(changed(staging.shipment_versions(shipments, m.rules), "shipments", "shipment_id", None, "ship_date"))
+            .unionByName(changed(staging.product_hierarchy_versions(hierarchy, m.rules), "product_hierarchy", "mapped_sku",
+                                 None, "effective_start_date")))
+
+
+def publish_models(
+    spark: SparkSession, source_dir: str | None = None, as_of: AsOf = None, location: str | None = None,
+    feeds: str = "raw_feeds", database: str | None = None,
+) -> DataFrame:
+    """Make every cleaned feed, dimension and mart selectable by name in SQL, and count their rows.
+
+    The fifteen feeds are read as tables of the database ``feeds``; those of a
+    ``source_dir`` are registered there first. Results are written as Parquet and
+    become views of ``database`` (default: the current one), which a rerun replaces.
+    """
+    if source_dir:
+        register_feeds(spark, source_dir, feeds)
+    database = database or spark.catalog.currentDatabase()
+    model = _model(spark, None, as_of, database=feeds)
+    for name in RAW_COLUMNS:  # a missing table or column fails before anything is written
+        model.raw(name)
+    root = table_path(storage_root(spark, location, source_dir or feeds), "models")
+    paths = model.materialize(STAGING_TABLES + DIMENSION_TABLES + PARTNER_TABLES + MART_TABLES, root)
+    spark.sql(f"create database if not exists `{database}`")
+    for name, path in paths.items():
+        spark.sql(f"create or replace view `{database}`.`{name}` as select * from parquet.`{path}`")
+    return written_row_counts(spark, paths).withColumnRenamed("table_name", "model_name")

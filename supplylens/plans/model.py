@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from supplylens.config import resolve_as_of
 from supplylens.operators import MappingRules
 from supplylens.plans import dimensions, marts, staging
-from supplylens.sources import load_source, table_path, write_table
+from supplylens.sources import load_named_source, load_source, table_path, write_table
 
 STAGING_TABLES: tuple[str, ...] = (
     "taxonomy", "products", "product_hierarchy", "customers", "sales_orders", "retail_pos", "campaigns",
     "marketing_metrics", "inventory", "purchase_orders", "shipments", "shipment_events",
 )
 DIMENSION_TABLES: tuple[str, ...] = ("dim_products", "dim_customers", "dim_dates")
+PARTNER_TABLES: tuple[str, ...] = (
+    "warehouses", "suppliers", "carriers", "dim_warehouses", "dim_suppliers", "dim_carriers",
+)
 MART_TABLES: tuple[str, ...] = (
     "commercial_sales", "inventory_position", "shipment_fulfillment", "inbound_supply", "marketing_performance",
     "product_performance",
@@ -35,7 +38,7 @@ MART_TABLES: tuple[str, ...] = (
 
 
 class SupplyChainModel:
-    """Every table of the pipeline over one folder of raw feeds.
+    """Every table of the pipeline over one folder of raw feeds, or over one database that has them as tables.
 
     Options select the opt-in repairs: ``dedupe_campaigns`` keeps one row per
     campaign id; ``customers_exclude_first`` drops excluded customer names
@@ -46,12 +49,13 @@ class SupplyChainModel:
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        source_dir: str | None,
         as_of: dt.date | str | None = None,
         *,
         dedupe_campaigns: bool = False,
         customers_exclude_first: bool = False,
         orders_rank_on: str = "raw",
+        database: str | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -59,13 +63,15 @@ class SupplyChainModel:
         self.dedupe_campaigns = dedupe_campaigns
         self.customers_exclude_first = customers_exclude_first
         self.orders_rank_on = orders_rank_on
+        self.database = database
         self._tables: dict[str, DataFrame] = {}
         self._rules: MappingRules | None = None
 
     def raw(self, name: str) -> DataFrame:
         key = f"raw:{name}"
         if key not in self._tables:
-            self._tables[key] = load_source(self.spark, name, self.source_dir)
+            self._tables[key] = (load_named_source(self.spark, name, self.database) if self.database
+                                 else load_source(self.spark, name, self.source_dir))
         return self._tables[key]
 
     @property
@@ -132,6 +138,12 @@ _READS: dict[str, tuple[str, ...]] = {
     "purchase_orders": ("taxonomy",),
     "shipments": ("taxonomy",),
     "shipment_events": (),
+    "warehouses": ("taxonomy",),
+    "suppliers": ("taxonomy",),
+    "carriers": (),
+    "dim_warehouses": ("warehouses",),
+    "dim_suppliers": ("suppliers",),
+    "dim_carriers": ("carriers",),
     "dim_products": ("products", "product_hierarchy"),
     "dim_customers": ("customers",),
     "dim_dates": ("sales_orders", "retail_pos"),
@@ -176,6 +188,12 @@ _BUILDERS: dict[str, Callable[[SupplyChainModel], DataFrame]] = {
     "purchase_orders": lambda m: staging.clean_purchase_orders(m.raw("purchase_orders_raw"), m.rules),
     "shipments": lambda m: staging.clean_shipments(m.raw("shipments_raw"), m.rules),
     "shipment_events": lambda m: staging.clean_shipment_events(m.raw("shipment_events_raw")),
+    "warehouses": lambda m: staging.clean_warehouses(m.raw("warehouse_locations_raw"), m.rules),
+    "suppliers": lambda m: staging.clean_suppliers(m.raw("suppliers_raw"), m.rules),
+    "carriers": lambda m: staging.clean_carriers(m.raw("carrier_performance_raw")),
+    "dim_warehouses": lambda m: dimensions.dim_warehouses(m.table("warehouses")),
+    "dim_suppliers": lambda m: dimensions.dim_suppliers(m.table("suppliers")),
+    "dim_carriers": lambda m: dimensions.dim_carriers(m.table("carriers")),
     "dim_products": lambda m: dimensions.dim_products(m.table("products"), m.table("product_hierarchy")),
     "dim_customers": lambda m: dimensions.dim_customers(m.table("customers")),
     "dim_dates": lambda m: dimensions.dim_dates(m.table("sales_orders"), m.table("retail_pos")),

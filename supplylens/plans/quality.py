@@ -9,6 +9,7 @@ check reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,6 +123,31 @@ CHECKS: tuple[tuple[str, str, Callable[[SupplyChainModel], DataFrame]], ...] = (
 )
 
 
+FAILURE_KEYS: tuple[str, ...] = (
+    "product_sku", "customer_id", "warehouse_id", "order_id", "order_line_id", "transaction_id", "retailer_id", "po_id",
+    "po_line_id", "shipment_id", "campaign_id",
+)
+# Checks whose rows are counts of keys, not records.
+KEY_CHECKS: tuple[str, ...] = ("check_not_null_keys", "check_unique_keys", "check_pos_grain", "check_marketing_grain")
+
+
+def failed_records(model: SupplyChainModel) -> DataFrame:
+    """Every violating row of every business-rule check: the check, its table, the row's keys and the row as JSON.
+
+    NULLs are written out in the JSON, so they differ from empty text. A record
+    that fails several checks has a row for each.
+    """
+    parts = []
+    for name, table, fn in CHECKS:
+        if name not in KEY_CHECKS:
+            rows = fn(model)
+            keys = [F.col(k) if k in rows.columns else F.lit(None).cast("string").alias(k) for k in FAILURE_KEYS]
+            record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+            parts.append(rows.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), *keys,
+                                     record.alias("record")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_report(model: SupplyChainModel) -> DataFrame:
     """One row per check: check_name, table_name, severity, failures (full count), status.
 

@@ -527,6 +527,28 @@ REFERENCE_SQL: dict[str, str] = {
         "SELECT product_sku, total_units, CAST(row_number() OVER (ORDER BY total_units DESC NULLS LAST,"
         " product_sku) AS INTEGER) AS units_rank FROM (SELECT product_sku, sum(units) AS total_units"
         " FROM commercial_sales WHERE product_sku IS NOT NULL GROUP BY product_sku) QUALIFY units_rank <= 10")),
+    "current_stock": with_tables(("inventory_position",), (
+        "SELECT warehouse_id, product_sku, snapshot_date, on_hand_qty, allocated_qty, available_qty, in_transit_qty,"
+        " safety_stock_qty, inventory_status, weeks_of_supply, greatest(safety_stock_qty - available_qty, 0) AS shortfall_qty"
+        " FROM inventory_position QUALIFY row_number() OVER (PARTITION BY warehouse_id, product_sku ORDER BY snapshot_date"
+        " DESC NULLS LAST, on_hand_qty NULLS FIRST, allocated_qty NULLS FIRST, available_qty NULLS FIRST,"
+        " in_transit_qty NULLS FIRST, safety_stock_qty NULLS FIRST, unit_of_measure NULLS FIRST,"
+        " inventory_status NULLS FIRST) = 1")),
+    "marketing_roi": with_tables(("marketing_metrics", "campaigns_deduped"), (
+        "SELECT *, CASE WHEN spend > 0 THEN revenue::DOUBLE / spend::DOUBLE END AS roi,"
+        " CASE WHEN clicks > 0 THEN spend::DOUBLE / clicks::DOUBLE END AS cost_per_click,"
+        " CASE WHEN conversions > 0 THEN spend::DOUBLE / conversions::DOUBLE END AS cost_per_conversion FROM ("
+        "SELECT m.platform, c.region, m.currency, coalesce(sum(m.spend), 0) AS spend, coalesce(sum(m.revenue), 0) AS revenue,"
+        " coalesce(sum(m.clicks), 0) AS clicks, coalesce(sum(m.conversions), 0) AS conversions"
+        " FROM marketing_metrics m LEFT JOIN campaigns_deduped c USING (campaign_id) GROUP BY ALL)")),
+    "order_fulfillment": with_tables(("sales_orders", "shipment_fulfillment"), (
+        "SELECT order_id, count(line) AS order_lines, coalesce(sum(ordered_units), 0) AS ordered_units,"
+        " coalesce(sum(line_units), 0) AS shipped_units, count(*) FILTER (late) AS late_lines, count(shipment) AS shipments,"
+        " coalesce(sum(shipment_units), 0) AS shipment_units, count(delivered_ts) AS delivered_shipments,"
+        " max(delivered_ts) AS last_delivered_ts FROM ("
+        "SELECT order_id, 1 AS line, ordered_units, shipped_units AS line_units, ship_date > requested_ship_date AS late,"
+        " NULL AS shipment, NULL AS shipment_units, NULL AS delivered_ts FROM sales_orders UNION ALL"
+        " SELECT order_id, NULL, NULL, NULL, false, 1, shipped_units, delivered_ts FROM shipment_fulfillment) GROUP BY order_id")),
     "weekly_sales_calendar": with_tables(("commercial_sales", "dim_dates"), (
         "SELECT c.year, c.week_of_year, s.source_type, count(*) AS transactions, sum(s.units) AS units,"
         " sum(s.gross_amount) AS gross_amount FROM commercial_sales s JOIN dim_dates c"

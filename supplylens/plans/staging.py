@@ -12,6 +12,8 @@ rules yields several rows and the tie-break must see all of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +90,29 @@ def clean_products(raw: DataFrame, rules: MappingRules) -> DataFrame:
         "__updated_day")
 
 
-def clean_product_hierarchy(raw: DataFrame, rules: MappingRules) -> DataFrame:
-    """Product hierarchy: per mapped SKU, the version with the greatest raw start-date text.
+def latest_versions(
+    versions: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str], rank_on: str = "raw",
+) -> DataFrame:
+    """One row per ``keys`` from the versions of a feed that carries its raw date text as ``version_text``.
+
+    ``rank_on="raw"`` keeps the greatest raw text (byte order, so ``2024-01-05``
+    beats ``02/01/2024``), ``rank_on="clean"`` the latest parsed ``date``. NULL is
+    lowest either way, and ties go to the row whose ``columns`` sort smallest.
+    """
+    if rank_on not in ("raw", "clean"):
+        raise ValueError("rank_on must be 'raw' or 'clean'")
+    order = F.col("version_text" if rank_on == "raw" else date).desc_nulls_last()
+    return keep_first(versions, keys, [order], columns).select(*columns)
+
+
+def product_hierarchy_versions(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Every cleaned hierarchy row, with the mapped SKU that versions are grouped by as ``mapped_sku``.
 
-    The raw text is compared byte by byte, so ``2024-01-05`` beats
-    ``02/01/2024``. SKUs without a mapping rule get their prefix repaired
-    after grouping, so differently spelled SKUs can both survive.
+    SKUs without a mapping rule get their prefix repaired after grouping, so
+    differently spelled SKUs can both survive.
     """
     df = map_values_flagged(raw, rules, "product_sku", SKU, out="__group", flag="__matched")
-    out = df.select(
+    return df.select(
         F.when(F.col("__matched"), F.col("__group")).otherwise(repair_key_prefix("product_sku")).alias("product_sku"),
         parse_date("effective_start_date").alias("effective_start_date"),
         parse_date("effective_end_date").alias("effective_end_date"),
@@ -106,11 +122,15 @@ def clean_product_hierarchy(raw: DataFrame, rules: MappingRules) -> DataFrame:
         F.col("category_std").alias("category"),
         F.col("sub_category_std").alias("sub_category"),
         F.upper("status_std").alias("lifecycle_status"),
-        "__group",
-        F.col("effective_start_date").alias("__start_raw"),
+        F.col("__group").alias("mapped_sku"),
+        F.col("effective_start_date").alias("version_text"),
     )
-    ordered = [F.col("__start_raw").desc_nulls_last()]
-    return keep_first(out, ["__group"], ordered, C.PRODUCT_HIERARCHY).drop("__group", "__start_raw")
+
+
+def clean_product_hierarchy(raw: DataFrame, rules: MappingRules, rank_on: str = "raw") -> DataFrame:
+    """Product hierarchy: one version per mapped SKU, by start date; see :func:`latest_versions`."""
+    return latest_versions(product_hierarchy_versions(raw, rules), ["mapped_sku"], "effective_start_date",
+                           C.PRODUCT_HIERARCHY, rank_on)
 
 
 def clean_customers(raw: DataFrame, rules: MappingRules, exclude_first: bool = False) -> DataFrame:
@@ -271,12 +291,12 @@ def clean_inventory(raw: DataFrame, rules: MappingRules) -> DataFrame:
     return keep_first(out, keys, [], C.INVENTORY).drop(*keys)
 
 
-def clean_purchase_orders(raw: DataFrame, rules: MappingRules) -> DataFrame:
-    """PO lines: one row per (po_id, po_line_id), the greatest raw create-date text."""
+def purchase_order_versions(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Every cleaned version of every PO line, before one is chosen."""
     df = map_values(raw, rules, "product_sku", SKU, out="__sku")
     df = map_values(df, rules, "warehouse_id", WAREHOUSE, out="__wh")
     df = map_values_scoped(df, rules, "po_status", "status", "supply_chain", out="__status")
-    out = df.select(
+    return df.select(
         "po_id",
         "po_line_id",
         "supplier_id",
@@ -290,17 +310,21 @@ def clean_purchase_orders(raw: DataFrame, rules: MappingRules) -> DataFrame:
         leading_number("received_qty").alias("received_qty"),
         leading_number("unit_cost").alias("unit_cost"),
         F.upper("currency").alias("currency"),
-        F.col("po_create_date").alias("__create_raw"),
+        F.col("po_create_date").alias("version_text"),
     )
-    ordered = [F.col("__create_raw").desc_nulls_last()]
-    return keep_first(out, ["po_id", "po_line_id"], ordered, C.PURCHASE_ORDERS).drop("__create_raw")
 
 
-def clean_shipments(raw: DataFrame, rules: MappingRules) -> DataFrame:
-    """Shipments: one row per shipment_id, the greatest raw ship-date text."""
+def clean_purchase_orders(raw: DataFrame, rules: MappingRules, rank_on: str = "raw") -> DataFrame:
+    """PO lines: one version per (po_id, po_line_id), by create date; see :func:`latest_versions`."""
+    return latest_versions(purchase_order_versions(raw, rules), ["po_id", "po_line_id"], "po_create_date",
+                           C.PURCHASE_ORDERS, rank_on)
+
+
+def shipment_versions(raw: DataFrame, rules: MappingRules) -> DataFrame:
+    """Every cleaned version of every shipment, before one is chosen."""
     df = map_values(raw, rules, "product_sku", SKU, out="__sku")
     df = map_values(df, rules, "warehouse_id", WAREHOUSE, out="__wh")
-    out = df.select(
+    return df.select(
         "shipment_id",
         "order_id",
         "customer_id",
@@ -314,10 +338,13 @@ def clean_shipments(raw: DataFrame, rules: MappingRules) -> DataFrame:
         leading_number("freight_cost").alias("freight_cost"),
         F.upper("currency").alias("currency"),
         "tracking_number",
-        F.col("ship_date").alias("__ship_raw"),
+        F.col("ship_date").alias("version_text"),
     )
-    ordered = [F.col("__ship_raw").desc_nulls_last()]
-    return keep_first(out, ["shipment_id"], ordered, C.SHIPMENTS).drop("__ship_raw")
+
+
+def clean_shipments(raw: DataFrame, rules: MappingRules, rank_on: str = "raw") -> DataFrame:
+    """Shipments: one version per shipment_id, by ship date; see :func:`latest_versions`."""
+    return latest_versions(shipment_versions(raw, rules), ["shipment_id"], "ship_date", C.SHIPMENTS, rank_on)
 
 
 def clean_shipment_events(raw: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from supplylens.sources.raw import (
     MissingColumnsError,
     feed_files,
+    load_named_source,
     load_raw_tables,
     load_source,
     raw_path,
     raw_row_counts,
+    register_feeds,
 )
 from supplylens.sources.schemas import PARTNER_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
 from supplylens.sources.sinks import (
@@ -25,12 +27,14 @@ __all__ = [
     "RAW_TABLES",
     "feed_files",
     "fresh_if_changed",
+    "load_named_source",
     "load_raw_tables",
     "load_source",
     "publish_table",
     "raw_path",
     "raw_row_counts",
     "raw_schema",
+    "register_feeds",
     "state_folder",
     "storage_root",
     "table_path",

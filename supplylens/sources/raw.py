@@ -32,7 +32,23 @@ def load_source(spark: SparkSession, name: str, location: str, fmt: str = "parqu
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    feed = reader.load(raw_path(location, name) if fmt == "parquet" else location)
+    return declared_columns(reader.load(raw_path(location, name) if fmt == "parquet" else location), name)
+
+
+def load_named_source(spark: SparkSession, name: str, database: str) -> DataFrame:
+    """A raw feed that is a table or view of ``database``, under the same rules as :func:`load_source`."""
+    return declared_columns(spark.table(f"`{database}`.`{name}`"), name)
+
+
+def register_feeds(spark: SparkSession, location: str, database: str) -> None:
+    """Make every feed file of a source folder a view of ``database``, replacing earlier views of their names."""
+    spark.sql(f"create database if not exists `{database}`")
+    for name in RAW_COLUMNS:
+        spark.sql(f"create or replace view `{database}`.`{name}` as select * from parquet.`{raw_path(location, name)}`")
+
+
+def declared_columns(feed: DataFrame, name: str) -> DataFrame:
+    """Exactly the declared columns of a feed as text; an error names those that it lacks."""
     missing = [c for c in RAW_COLUMNS[name] if c not in feed.columns]
     if missing:
         raise MissingColumnsError(f"raw table {name} lacks declared column(s): {', '.join(missing)}")
