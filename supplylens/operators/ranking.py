@@ -8,7 +8,8 @@ larger value, without funnelling the table through one task: values are
 first reduced to distinct values with counts (so a value shared by a third
 of the rows is one row), split into ranges of magnitude, ranked inside each
 range, and offset by the counts of all higher ranges. Only one total per
-range is broadcast, and the number of ranges is bounded by construction.
+range is broadcast, and the number of ranges is bounded by construction. Rows
+that share a very common value get its rank without meeting in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Values whose ranks are broadcast. Each other value is held by less than one row in so many.
+COMMON_VALUES = 1000
+
+
 def sorted_sample(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows sorted ascending by every column in order, NULLs first."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
@@ -65,6 +70,14 @@ def rank_desc(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     ranked = (counts.withColumn("__before", F.coalesce(F.sum("__n").over(within), F.lit(0)))
               .join(F.broadcast(offsets), "__bucket")
-              .select(F.col(value_col).alias("__value"),
+              .select(F.col(value_col).alias("__value"), "__n",
                       (F.lit(1) + F.col("__offset") + F.col("__before")).cast("int").alias(rank_col)))
-    return df.join(ranked, F.col(value_col).eqNullSafe(F.col("__value")), "left").drop("__value")
+    # The most common values are broadcast; their rows take part in the shuffle spread by a salt, and match nothing there.
+    common = ranked.orderBy(F.desc("__n")).limit(COMMON_VALUES).select(
+        F.col("__value").alias("__common"), F.col(rank_col).alias("__common_rank"))
+    salted = df.join(F.broadcast(common), F.col(value_col).eqNullSafe(F.col("__common")), "left").withColumn(
+        "__salt", F.when(F.col("__common_rank").isNull(), F.lit(0)).otherwise(F.hash(*df.columns)))
+    # Always 0, but no literal: the optimizer would take that out of the join key.
+    unsalted = ranked.select("__value", F.col(rank_col).alias("__rank"), F.pmod("__n", F.lit(1)).cast("int").alias("__zero"))
+    return salted.join(unsalted, F.col(value_col).eqNullSafe(F.col("__value")) & (F.col("__salt") == F.col("__zero")), "left").select(
+        *df.columns, F.coalesce("__common_rank", "__rank").alias(rank_col))

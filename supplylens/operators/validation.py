@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL (``''`` passes)."""
-    return df.where(F.col(col).isNull())
-
-
 def null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """One row per column: table_name, column_name and its NULL count, from a single pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

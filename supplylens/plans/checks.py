@@ -7,7 +7,10 @@ is never a violation. Checks only report: nothing here raises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens import config
@@ -15,57 +18,74 @@ from supplylens.operators import event_milestones, find_coverage_gaps, find_orph
 from supplylens.operators.validation import check_unique_combination
 
 
-def _flag(df: DataFrame, condition) -> DataFrame:
-    # A NULL condition is not a violation.
-    return df.where(F.coalesce(condition, F.lit(False)))
+def row_check(condition: Callable[..., Column]) -> Callable[..., DataFrame]:
+    """A check of single rows: called with a table, it returns the rows for which ``condition`` is true.
+
+    The condition stays available as ``condition``, so one pass over a table can count the
+    violations of all its checks.
+    """
+    @wraps(condition)
+    def check(df: DataFrame, *args, **options) -> DataFrame:
+        return df.where(condition(*args, **options))  # NULL is not a violation
+
+    check.condition = condition
+    return check
 
 
 # Cleaned feeds.
 
-def check_inventory_balance(inventory: DataFrame) -> DataFrame:
+@row_check
+def check_inventory_balance() -> Column:
     """Snapshots where on hand minus allocated differs from available (exact decimals)."""
-    return _flag(inventory, (F.col("on_hand_qty") - F.col("allocated_qty")) != F.col("available_qty"))
+    return (F.col("on_hand_qty") - F.col("allocated_qty")) != F.col("available_qty")
 
 
-def check_inventory_negatives(inventory: DataFrame) -> DataFrame:
+@row_check
+def check_inventory_negatives() -> Column:
     """Snapshots with negative on-hand, allocated or available stock."""
-    return _flag(inventory, (F.col("on_hand_qty") < 0) | (F.col("allocated_qty") < 0) | (F.col("available_qty") < 0))
+    return (F.col("on_hand_qty") < 0) | (F.col("allocated_qty") < 0) | (F.col("available_qty") < 0)
 
 
-def check_campaign_dates(campaigns: DataFrame) -> DataFrame:
+@row_check
+def check_campaign_dates() -> Column:
     """Campaigns that start after they end; equal dates pass."""
-    return _flag(campaigns, F.col("campaign_start_date") > F.col("campaign_end_date"))
+    return F.col("campaign_start_date") > F.col("campaign_end_date")
 
 
-def check_marketing_funnel(metrics: DataFrame) -> DataFrame:
+@row_check
+def check_marketing_funnel() -> Column:
     """Daily rows whose funnel is not strictly decreasing, or whose video views reach impressions.
 
     Flags when ``not (impressions > clicks and clicks > conversions)`` or
     ``not (impressions > video_views)`` is true, so an all-zero row fires.
     """
     imp, clicks, conv, views = (F.col(c) for c in ("impressions", "clicks", "conversions", "video_views"))
-    return _flag(metrics, ~((imp > clicks) & (clicks > conv)) | ~(imp > views))
+    return ~((imp > clicks) & (clicks > conv)) | ~(imp > views)
 
 
-def check_pos_negatives(retail_pos: DataFrame) -> DataFrame:
+@row_check
+def check_pos_negatives() -> Column:
     """POS rows with negative units or sales (returns)."""
-    return _flag(retail_pos, (F.col("pos_units") < 0) | (F.col("pos_sales") < 0))
+    return (F.col("pos_units") < 0) | (F.col("pos_sales") < 0)
 
 
-def check_po_receipt_order(purchase_orders: DataFrame) -> DataFrame:
+@row_check
+def check_po_receipt_order() -> Column:
     """PO lines received before they were created."""
-    return _flag(purchase_orders, F.col("received_date") < F.col("po_create_date"))
+    return F.col("received_date") < F.col("po_create_date")
 
 
-def check_ship_lag(sales_orders: DataFrame, days: int = config.SHIP_LAG_DAYS) -> DataFrame:
+@row_check
+def check_ship_lag(days: int = config.SHIP_LAG_DAYS) -> Column:
     """Order lines shipped ``days`` or more whole days after the requested ship date."""
-    return _flag(sales_orders, F.datediff("ship_date", "requested_ship_date") >= days)
+    return F.datediff("ship_date", "requested_ship_date") >= days
 
 
-def check_milestone_timestamps(events: DataFrame) -> DataFrame:
+@row_check
+def check_milestone_timestamps() -> Column:
     """Pickup or delivery events whose timestamp is missing or could not be parsed."""
     milestone = F.col("event_type").isin(config.PICKUP_EVENT, config.DELIVERY_EVENT)
-    return _flag(events, milestone & F.col("event_timestamp").isNull())
+    return milestone & F.col("event_timestamp").isNull()
 
 
 def check_event_sequence(events: DataFrame) -> DataFrame:
@@ -78,14 +98,15 @@ def check_event_sequence(events: DataFrame) -> DataFrame:
         "picked_up_ts": (config.PICKUP_EVENT, "max"),
         "delivered_ts": (config.DELIVERY_EVENT, "max"),
     })
-    return _flag(latest, F.col("picked_up_ts") >= F.col("delivered_ts")).select(
+    return latest.where(F.col("picked_up_ts") >= F.col("delivered_ts")).select(
         "shipment_id", "picked_up_ts", "delivered_ts")
 
 
-def check_tracking_number(shipments: DataFrame) -> DataFrame:
+@row_check
+def check_tracking_number() -> Column:
     """Shipments whose tracking number is NULL or exactly empty, whatever their status."""
     tracking = F.col("tracking_number")
-    return shipments.where(tracking.isNull() | (tracking == ""))
+    return tracking.isNull() | (tracking == "")
 
 
 def check_pos_grain(retail_pos: DataFrame) -> DataFrame:
@@ -100,9 +121,10 @@ def check_marketing_grain(metrics: DataFrame) -> DataFrame:
 
 # Marts.
 
-def check_negative_gross(sales: DataFrame) -> DataFrame:
+@row_check
+def check_negative_gross() -> Column:
     """Unified sales rows with a negative gross amount."""
-    return _flag(sales, F.col("gross_amount") < 0)
+    return F.col("gross_amount") < 0
 
 
 def check_orphan_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -110,42 +132,46 @@ def check_orphan_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return find_orphans(sales, products, "product_sku")
 
 
-def check_negative_available(position: DataFrame) -> DataFrame:
+@row_check
+def check_negative_available() -> Column:
     """Inventory positions with negative available stock."""
-    return _flag(position, F.col("available_qty") < 0)
+    return F.col("available_qty") < 0
 
 
-def check_supply_outliers(
-    position: DataFrame, low: float = config.SUPPLY_WEEKS_LOW, high: float = config.SUPPLY_WEEKS_HIGH,
-) -> DataFrame:
+@row_check
+def check_supply_outliers(low: float = config.SUPPLY_WEEKS_LOW, high: float = config.SUPPLY_WEEKS_HIGH) -> Column:
     """Inventory positions whose weeks of supply is above ``high`` or below ``low``."""
     weeks = F.col("weeks_of_supply")
-    return _flag(position, (weeks > high) | (weeks < low))
+    return (weeks > high) | (weeks < low)
 
 
-def check_spend_click_mismatch(marketing: DataFrame) -> DataFrame:
+@row_check
+def check_spend_click_mismatch() -> Column:
     """Marketing rows with spend but no clicks, or clicks but no spend."""
     spend, clicks = F.col("spend"), F.col("clicks")
-    return _flag(marketing, ((spend > 0) & (clicks == 0)) | ((spend == 0) & (clicks > 0)))
+    return ((spend > 0) & (clicks == 0)) | ((spend == 0) & (clicks > 0))
 
 
-def check_roi_outliers(marketing: DataFrame, ratio: float = config.ROI_RATIO) -> DataFrame:
+@row_check
+def check_roi_outliers(ratio: float = config.ROI_RATIO) -> Column:
     """Marketing rows whose revenue exceeds ``ratio`` times spend, in exact division.
 
     Zero or NULL spend never fires.
     """
     roi = F.try_divide(F.col("revenue"), F.col("spend"))
-    return _flag(marketing, (F.col("spend") != 0) & (roi > ratio))
+    return (F.col("spend") != 0) & (roi > ratio)
 
 
-def check_over_receipt(inbound: DataFrame, factor: float = config.OVER_RECEIPT_FACTOR) -> DataFrame:
+@row_check
+def check_over_receipt(factor: float = config.OVER_RECEIPT_FACTOR) -> Column:
     """PO lines that received more than ``factor`` times the ordered quantity."""
-    return _flag(inbound, F.col("received_qty") > F.lit(factor) * F.col("ordered_qty"))
+    return F.col("received_qty") > F.lit(factor) * F.col("ordered_qty")
 
 
-def check_inbound_receipt_order(inbound: DataFrame) -> DataFrame:
+@row_check
+def check_inbound_receipt_order() -> Column:
     """Inbound supply lines received before the PO was created."""
-    return check_po_receipt_order(inbound)
+    return check_po_receipt_order.condition()
 
 
 def check_product_coverage(performance: DataFrame, sales: DataFrame, position: DataFrame) -> DataFrame:
@@ -153,11 +179,13 @@ def check_product_coverage(performance: DataFrame, sales: DataFrame, position: D
     return find_coverage_gaps(performance, {"sales": sales, "inventory": position}, "product_sku")
 
 
-def check_slow_fulfillment(fulfillment: DataFrame, days: float = config.SLOW_FULFILLMENT_DAYS) -> DataFrame:
+@row_check
+def check_slow_fulfillment(days: float = config.SLOW_FULFILLMENT_DAYS) -> Column:
     """Shipments that took more than ``days`` days from first pickup to last delivery."""
-    return _flag(fulfillment, F.col("fulfillment_duration_days") > days)
+    return F.col("fulfillment_duration_days") > days
 
 
-def check_negative_duration(fulfillment: DataFrame) -> DataFrame:
+@row_check
+def check_negative_duration() -> Column:
     """Shipments delivered before they were first picked up; equal times pass."""
-    return _flag(fulfillment, F.col("delivered_ts") < F.col("picked_up_ts"))
+    return F.col("delivered_ts") < F.col("picked_up_ts")

@@ -1,9 +1,8 @@
 """The build's data-quality summary: declared keys and every business-rule check.
 
-``quality_report`` computes the violation count of every check in a single
-Spark job (one small aggregate per check, unioned), so the tables the checks
-share are scanned together rather than once per check, and only one row per
-check reaches the driver.
+``quality_report`` counts the violations of all checks in a single Spark job.
+Checks of single rows and of missing values take one pass over each table;
+only checks of keys and of several tables have a branch of their own.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens import config
@@ -78,43 +77,33 @@ def check_unique_keys(model: SupplyChainModel) -> DataFrame:
     return out
 
 
-# Every check: (check name, table it tests, how to compute its violations).
-CHECKS: tuple[tuple[str, str, Callable[[SupplyChainModel], DataFrame]], ...] = (
-    ("check_negative_gross", "commercial_sales", lambda m: checks.check_negative_gross(m.table("commercial_sales"))),
+# Every check: (check name, table it tests, its violations: a row check of that table, or a function of the model).
+CHECKS: tuple[tuple[str, str, Callable[..., DataFrame]], ...] = (
+    ("check_negative_gross", "commercial_sales", checks.check_negative_gross),
     ("check_orphan_sales", "commercial_sales",
      lambda m: checks.check_orphan_sales(m.table("commercial_sales"), m.table("dim_products"))),
-    ("check_negative_available", "inventory_position",
-     lambda m: checks.check_negative_available(m.table("inventory_position"))),
-    ("check_supply_outliers", "inventory_position",
-     lambda m: checks.check_supply_outliers(m.table("inventory_position"))),
-    ("check_spend_click_mismatch", "marketing_performance",
-     lambda m: checks.check_spend_click_mismatch(m.table("marketing_performance"))),
-    ("check_roi_outliers", "marketing_performance",
-     lambda m: checks.check_roi_outliers(m.table("marketing_performance"))),
-    ("check_over_receipt", "inbound_supply", lambda m: checks.check_over_receipt(m.table("inbound_supply"))),
-    ("check_inbound_receipt_order", "inbound_supply",
-     lambda m: checks.check_inbound_receipt_order(m.table("inbound_supply"))),
+    ("check_negative_available", "inventory_position", checks.check_negative_available),
+    ("check_supply_outliers", "inventory_position", checks.check_supply_outliers),
+    ("check_spend_click_mismatch", "marketing_performance", checks.check_spend_click_mismatch),
+    ("check_roi_outliers", "marketing_performance", checks.check_roi_outliers),
+    ("check_over_receipt", "inbound_supply", checks.check_over_receipt),
+    ("check_inbound_receipt_order", "inbound_supply", checks.check_inbound_receipt_order),
     ("check_product_coverage", "product_performance",
      lambda m: checks.check_product_coverage(
          m.table("product_performance"), m.table("commercial_sales"), m.table("inventory_position"))),
-    ("check_slow_fulfillment", "shipment_fulfillment",
-     lambda m: checks.check_slow_fulfillment(m.table("shipment_fulfillment"))),
-    ("check_negative_duration", "shipment_fulfillment",
-     lambda m: checks.check_negative_duration(m.table("shipment_fulfillment"))),
-    ("check_inventory_balance", "inventory", lambda m: checks.check_inventory_balance(m.table("inventory"))),
-    ("check_inventory_negatives", "inventory", lambda m: checks.check_inventory_negatives(m.table("inventory"))),
-    ("check_campaign_dates", "campaigns", lambda m: checks.check_campaign_dates(m.table("campaigns"))),
-    ("check_marketing_funnel", "marketing_metrics",
-     lambda m: checks.check_marketing_funnel(m.table("marketing_metrics"))),
-    ("check_pos_negatives", "retail_pos", lambda m: checks.check_pos_negatives(m.table("retail_pos"))),
-    ("check_po_receipt_order", "purchase_orders",
-     lambda m: checks.check_po_receipt_order(m.table("purchase_orders"))),
-    ("check_ship_lag", "sales_orders", lambda m: checks.check_ship_lag(m.table("sales_orders"))),
-    ("check_milestone_timestamps", "shipment_events",
-     lambda m: checks.check_milestone_timestamps(m.table("shipment_events"))),
+    ("check_slow_fulfillment", "shipment_fulfillment", checks.check_slow_fulfillment),
+    ("check_negative_duration", "shipment_fulfillment", checks.check_negative_duration),
+    ("check_inventory_balance", "inventory", checks.check_inventory_balance),
+    ("check_inventory_negatives", "inventory", checks.check_inventory_negatives),
+    ("check_campaign_dates", "campaigns", checks.check_campaign_dates),
+    ("check_marketing_funnel", "marketing_metrics", checks.check_marketing_funnel),
+    ("check_pos_negatives", "retail_pos", checks.check_pos_negatives),
+    ("check_po_receipt_order", "purchase_orders", checks.check_po_receipt_order),
+    ("check_ship_lag", "sales_orders", checks.check_ship_lag),
+    ("check_milestone_timestamps", "shipment_events", checks.check_milestone_timestamps),
     ("check_event_sequence", "shipment_events",
      lambda m: checks.check_event_sequence(m.table("shipment_events"))),
-    ("check_tracking_number", "shipments", lambda m: checks.check_tracking_number(m.table("shipments"))),
+    ("check_tracking_number", "shipments", checks.check_tracking_number),
     ("check_not_null_keys", "all", check_not_null_keys),
     ("check_unique_keys", "all", check_unique_keys),
     ("check_pos_grain", "retail_pos", lambda m: checks.check_pos_grain(m.table("retail_pos"))),
@@ -140,7 +129,7 @@ def failed_records(model: SupplyChainModel) -> DataFrame:
     parts = []
     for name, table, fn in CHECKS:
         if name not in KEY_CHECKS:
-            rows = fn(model)
+            rows = fn(model.table(table)) if hasattr(fn, "condition") else fn(model)
             keys = [F.col(k) if k in rows.columns else F.lit(None).cast("string").alias(k) for k in FAILURE_KEYS]
             record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
             parts.append(rows.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), *keys,
@@ -156,15 +145,24 @@ def quality_report(model: SupplyChainModel) -> DataFrame:
     number of NULLs. The status is ``pass`` when it is 0 and ``warn`` otherwise.
     Every check has severity ``warn``.
     """
-    counted = {check_not_null_keys: F.sum("null_rows")}
-    parts = [
-        fn(model).agg(counted.get(fn, F.count(F.lit(1))).alias("failures"))
-        .select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "failures")
-        for name, table, fn in CHECKS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    counts: dict[str, list[tuple[str, Column]]] = {}
+    for name, table, check in CHECKS:
+        if hasattr(check, "condition"):
+            counts.setdefault(table, []).append((name, F.count_if(check.condition())))
+    for _, table, cols in NOT_NULL_KEYS:
+        nulls = reduce(Column.__add__, [F.count_if(F.col(c).isNull()) for c in cols])
+        counts.setdefault(table, []).append(("check_not_null_keys", nulls))
+    parts = []
+    for table, rules in counts.items():
+        row = model.table(table).agg(*[count.alias(f"n{i}") for i, (_, count) in enumerate(rules)])
+        pairs = [x for i, (name, _) in enumerate(rules) for x in (F.lit(name), F.col(f"n{i}"))]
+        parts.append(row.select(F.stack(F.lit(len(rules)), *pairs).alias("check_name", "failures")))
+    for name, _, check in CHECKS:
+        if not hasattr(check, "condition") and name != "check_not_null_keys":
+            parts.append(check(model).agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    tested = F.create_map(*[F.lit(x) for name, table, _ in CHECKS for x in (name, table)])
+    out = reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.sum("failures").alias("failures")).withColumn(
+        "table_name", tested[F.col("check_name")])
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(config.SEVERITY))
     return out.select("check_name", "table_name", F.lit(config.SEVERITY).alias("severity"), "failures",
                       status.alias("status"))

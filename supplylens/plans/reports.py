@@ -49,14 +49,6 @@ def campaign_totals(metrics: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def campaign_totals_from_mart(marketing: DataFrame) -> DataFrame:
-    """:func:`campaign_totals` computed directly from marketing-mart rows."""
-    zero = F.lit(0).cast(TOTAL)
-    return marketing.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
-        F.coalesce(F.sum("conversions"), zero).cast(TOTAL).alias("total_conversions"),
-        F.coalesce(F.sum("spend"), zero).cast(TOTAL).alias("total_spend"))
-
-
 def campaign_leaders(totals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` campaigns with most conversions, with their spend and position.
 
