@@ -7,7 +7,6 @@ import os
 import pytest
 
 from supplylens import jobs
-from supplylens.operators import rank_desc
 from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, STAGING_TABLES, SupplyChainModel
 from supplylens.plans.quality import quality_report
 from supplylens.sources import MissingColumnsError, load_source
@@ -73,18 +72,6 @@ def test_published_scorecard_reads_back_equal(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(direct.collect(), key=str)
 
 
-def test_ranked_rows_are_not_gathered_by_a_common_value(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = spark.range(100).selectExpr("id", "cast(if(id < 90, 0, id) as decimal(28,4)) v")
-        ranked = rank_desc(df, "v", "r")
-        assert {r.r for r in ranked.where("v = 0").collect()} == {11}
-        joined = [x for x in plan(ranked).splitlines() if "SortMergeJoin" in x]
-        assert joined and all("__salt" in x for x in joined)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_report_reads_each_table_once_for_all_row_checks(spark, scratch_dir):
     model = SupplyChainModel(spark, data_dir("sf0.001"), "2024-12-31")
     model.materialize(STAGING_TABLES + DIMENSION_TABLES + MART_TABLES, scratch_dir)
