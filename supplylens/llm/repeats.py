@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm.rolling import doubling_hashes, mixed, sliding_min
-from supplylens.llm.shared import durable, join_measured
+from supplylens.llm.shared import durable, join_measured, repeated_ids
 
 ANCHOR_BYTES = 32
 MIN_LENGTH = 100
@@ -33,6 +33,8 @@ SLAB_BYTES = 1 << 17
 CHUNK_BYTES = 1 << 20
 #: Differing segments of one anchor up to which a suffix array compares them.
 GROUP_SEGMENTS = 4096
+#: Texts of one document lie so many powers of two apart, beyond the size of any text.
+PART_BITS = 32
 
 SEPARATOR = 255  # occurs in no UTF-8 text
 SEGMENTS = "anchor long, segment long, doc_id long, start long, windows int, repeated boolean"
@@ -80,6 +82,7 @@ def segment_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Itera
     for batch in batches:
         text = batch.column("text").cast(pa.large_binary())
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        base = batch.column("part").to_numpy(zero_copy_only=False) << PART_BITS
         ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset: text.offset + len(text) + 1]
         if not len(text) or ends[-1] - ends[0] < min_length:
             continue
@@ -94,7 +97,7 @@ def segment_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Itera
             start, windows, anchor, segment = segments_of(piece, valid, min_length)
             found.append((row[start], start + low, windows, anchor, segment))
         row, start, windows, anchor, segment = (np.concatenate(x) for x in zip(*found))
-        doc, start = ids[row], start - ends[row]
+        doc, start = ids[row], start - ends[row] + base[row]
         order = np.lexsort((start, doc, segment, anchor))
         same = np.zeros(len(order), bool)
         same[1:] = (anchor[order][1:] == anchor[order][:-1]) & (segment[order][1:] == segment[order][:-1])
@@ -269,12 +272,13 @@ def slice_segments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterat
     """Texts of the listed segments, one row each."""
     for batch in batches:
         rows = {"anchor": [], "doc_id": [], "start": [], "text": []}
-        for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
+        for doc_id, part, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "text", "wanted"))):
             for x in wanted:
+                start = x["start"] - (part << PART_BITS)
                 rows["anchor"].append(x["anchor"])
                 rows["doc_id"].append(doc_id)
                 rows["start"].append(x["start"])
-                rows["text"].append(text[x["start"]: x["start"] + x["windows"] + min_length - 1])
+                rows["text"].append(text[start: start + x["windows"] + min_length - 1])
         yield pa.RecordBatch.from_pydict(rows, pa.schema(
             [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())]))
 
@@ -306,22 +310,43 @@ def settled(segments: DataFrame) -> DataFrame:
             .mapInArrow(settle_batches, SEGMENTS))
 
 
-def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def numbered_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` with a ``part``, and the same with one row for each ``doc_id`` and ``part``.
+
+    The part is 0, unless rows repeat a ``doc_id`` with another text: different
+    texts of one document are numbered in the order of their hashes.
+    """
+    again = repeated_ids(texts)
+    if again.isEmpty():
+        single = texts.withColumn("part", F.lit(0).cast("long"))
+        return single, single
+    hashed = texts.withColumn("_hash", F.xxhash64("text"))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("_hash")) - 1
+    parts = durable(join_measured(hashed, again, "doc_id", "left_semi").select("doc_id", "_hash").distinct()
+                    .select("doc_id", "_hash", number.cast("long").alias("_part")))
+    rows = join_measured(hashed, parts, ["doc_id", "_hash"], "left").withColumn("part", F.coalesce("_part", F.lit(0).cast("long")))
+    once = (rows.where("_part is null").select("doc_id", "text", "part")
+            .unionByName(rows.where("_part is not null").select("doc_id", "text", "part").dropDuplicates(["doc_id", "part"])))
+    return rows.drop("_hash", "_part"), once
+
+
+def find_repeats(texts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Runs of windows of ``min_length`` bytes that also start earlier in the corpus.
 
-    ``docs`` has ``doc_id`` (long) and ``text``. Returns ``doc_id``, ``start``
-    and ``windows``: the byte strings starting at ``start``, ``start + 1``, ...
+    ``texts`` has ``doc_id`` (long), ``part`` (long) and ``text`` (binary), with
+    one row for each ``doc_id`` and ``part``. Returns ``doc_id``, ``start`` and
+    ``windows``: the byte strings starting at ``start``, ``start + 1``, ...
     (``windows`` of them) all have an equal one in a document with a smaller id,
-    or earlier in the same document. Rows without id or text have none.
+    or earlier in the same document, where part ``n`` starts at
+    ``n << PART_BITS``. Rows without id or text have none.
     """
     if not 2 * ANCHOR_BYTES + 36 <= min_length <= 116:
         raise ValueError("min_length must be between 100 and 116 bytes")
-    texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = texts.where("doc_id is not null and text is not null").select("doc_id", "part", "text")
     found = durable(settled(texts.mapInArrow(lambda b: segment_batches(b, min_length), SEGMENTS)))
     copies, open_ = found.where("repeated"), found.where("not repeated")
-    wanted = durable(open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
-    sliced = durable(join_measured(texts, wanted, "doc_id", row_bytes=F.size("wanted") * 40 + 64).mapInArrow(
+    wanted = durable(open_.groupBy("doc_id", F.shiftright("start", PART_BITS).alias("part")).agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
+    sliced = durable(join_measured(texts, wanted, ["doc_id", "part"], row_bytes=F.size("wanted") * 40 + 64).mapInArrow(
         lambda b: slice_segments(b, min_length), "anchor long, doc_id long, start long, text binary"))
     crowded = sliced.groupBy("anchor").count().where(F.col("count") > GROUP_SEGMENTS).select("anchor")
     compared = (sliced.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
@@ -332,7 +357,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 
 def span_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Maximal spans that the windows of a document cover: starts and ends as 64-bit integers."""
+    """Maximal spans that the windows of a text cover: starts and ends as 64-bit integers."""
     for batch in batches:
         spans = []
         for runs in batch.column("runs").to_pylist():
@@ -344,7 +369,7 @@ def span_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator
                 else:
                     found += run["start"], end
             spans.append(np.array(found, np.int64).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(spans, pa.binary())], names=["_doc", "_spans"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(spans, pa.binary())], names=["doc_id", "part", "_spans"])
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,8 +378,7 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, removed, count = [], [], []
         for text, spans in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist()):
             text = text or b""
-            # Rows that repeat an id with another text may be shorter than the spans say.
-            edges = np.minimum(np.frombuffer(spans or b"", np.int64), len(text)).tolist()
+            edges = np.frombuffer(spans or b"", np.int64).tolist()
             kept.append(b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
             removed.append(len(text) - len(kept[-1]))
             count.append(len(edges) // 2)
@@ -372,16 +396,21 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str
     with ``n_bytes``, ``kept`` (the remaining bytes), ``n_removed`` and
     ``n_spans`` (maximal removed runs). A null text counts as empty, texts
     shorter than ``min_length`` stay whole, and so do rows without a
-    ``doc_id``. Rows that repeat a ``doc_id`` are taken for one document.
+    ``doc_id``. Rows that repeat a ``doc_id`` are one document: equal texts
+    count once and all get the same cuts, while a different text comes before or
+    after them in a fixed order, so one copy of every string stays.
     """
     keep = keep or ["doc_id"]
-    spans = durable(find_repeats(docs, min_length).groupBy(F.col("doc_id").alias("_doc"))
-                    .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
-                    .mapInArrow(lambda b: span_batches(b, min_length), "_doc long, _spans binary"))
+    texts, once = numbered_texts(docs.select(
+        F.struct(*[c for c in keep if c != "n_bytes"]).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("binary").alias("text")))
+    offset = F.col("start") - F.shiftleft("part", PART_BITS)
+    spans = durable(find_repeats(once, min_length).withColumn("part", F.shiftright("start", PART_BITS)).groupBy("doc_id", "part")
+                    .agg(F.sort_array(F.collect_set(F.struct(offset.alias("start"), "windows"))).alias("runs"))
+                    .mapInArrow(lambda b: span_batches(b, min_length), "doc_id long, part long, _spans binary"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    texts = docs.select(*[c for c in keep if c != "n_bytes"], F.col("doc_id").cast("long").alias("_doc"), size.alias("n_bytes"),
-                        F.col("text").cast("binary").alias("_text"))
-    joined = join_measured(texts, spans, "_doc", "left", F.octet_length("_spans") + 64).drop("_doc")
+    joined = join_measured(texts, spans, ["doc_id", "part"], "left", F.octet_length("_spans") + 64).select(
+        "_row.*", size.alias("n_bytes"), F.col("text").alias("_text"), "_spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("_spans", "_text").schema)
     return joined.mapInArrow(cut_batches, f"{schema}, kept binary, n_removed long, n_spans long")
 

@@ -44,6 +44,11 @@ def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", ro
     return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small.hint("shuffle_merge"), on, how)
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Every ``doc_id`` that several rows have; null is none."""
+    return durable(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node can reach, by alternating large-star and small-star steps.
 

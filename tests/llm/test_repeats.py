@@ -53,6 +53,26 @@ def test_removes_exactly_the_bytes_of_earlier_strings(spark, monkeypatch, group_
     assert got == brute_force(rows)
 
 
+@pytest.mark.parametrize("group_segments", [4096, 3])
+def test_rows_that_repeat_an_id_are_one_document(spark, monkeypatch, group_segments):
+    monkeypatch.setattr(repeats, "GROUP_SEGMENTS", group_segments)
+    rows = made_up_rows()
+    sent_again = [r for r in rows if r[0] in (0, 7, 205, 300, 308)]
+    docs = spark.createDataFrame(rows + sent_again * 3, "doc_id long, text string").repartition(5)
+    got = {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).where("doc_id is not null").collect()}
+    assert got == {(i, *r) for i, r in brute_force(rows).items()}
+
+
+def test_different_texts_of_one_id_keep_one_copy(spark):
+    rng = random.Random(8)
+    passage = lambda: "".join(rng.choices("abcdefgh ", k=300))
+    shared, heads = passage(), [passage() for _ in range(3)]
+    rows = [(1, heads[0] + "0" + shared), (1, heads[1] + "1" + shared), (1, heads[1] + "1" + shared), (2, heads[2] + "2" + shared)]
+    got = {(r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first, second = (1, heads[0] + "0"), (1, heads[1] + "1")
+    assert got in ({first, (1, second[1] + shared), (2, heads[2] + "2")}, {(1, first[1] + shared), second, (2, heads[2] + "2")})
+
+
 def test_long_common_prefixes_match_direct_comparison():
     rng = np.random.default_rng(3)
     text = np.append(rng.integers(97, 99, 3000).astype(np.uint8), 255).astype(np.uint8)
