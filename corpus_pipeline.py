@@ -18,7 +18,7 @@ from supplylens.llm.mixing import mix_sources
 from supplylens.llm.packing import pack_documents
 from supplylens.llm.quality import fit_quality, score_quality
 from supplylens.llm.repeats import remove_repeats
-from supplylens.llm.shared import join_measured, shared_folder
+from supplylens.llm.shared import join_measured, repeated_ids, shared_folder
 
 MIN_QUALITY = 0.3
 
@@ -30,9 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and of rows that repeat its id the least one."""
     copies = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return join_measured(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    firsts = join_measured(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    again = repeated_ids(docs)
+    if again.isEmpty():
+        return firsts
+    least = (join_measured(firsts, again, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return join_measured(firsts, again, "doc_id", "left_anti").select(*docs.columns).unionByName(least)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
