@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.shared import durable, join_measured
 
-MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.5
-#: Labelled URLs that a rule has to rest on at least, however few there are.
+#: Bad URLs that a rule has to rest on at least, however many labelled ones there are.
 MIN_URLS = 20
 BAD = "=bad"  # no URL token starts with an equals sign
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,19 +57,32 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(host, path, query), lambda x: ~x.endswith(":")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations of bad URLs: ``rule_id``, ``tokens``, ``confidence`` and ``support``.
 
-    ``labelled`` has ``url`` and ``bad`` (boolean). Rows with a null take no part.
+    ``labelled`` has ``url`` and ``bad`` (boolean). Rows with a null take no
+    part. A rule needs ``min_urls`` bad URLs, however many others there are.
     """
-    items = durable(labelled.where("url is not null and bad is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")))
-    if items.where(F.array_contains("items", BAD)).isEmpty():
-        return labelled.sparkSession.createDataFrame([], "rule_id long, tokens array<string>, confidence double, support double")
-    support = min(1.0, max(min_support, MIN_URLS / items.count()))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    rules = durable(model.associationRules.where(F.col("consequent")[0] == BAD).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support").withColumn("rule_id", F.xxhash64("tokens")))
+    urls = durable(labelled.where("url is not null and bad is not null").select(
+        F.monotonically_increasing_id().alias("row"), "bad", url_tokens(F.col("url")).alias("tokens")))
+    total = urls.count()
+    # A token on fewer bad URLs is in no rule, and one that is a rule by itself makes all its combinations spare.
+    counts = durable(urls.select("bad", F.explode("tokens").alias("token")).groupBy("token")
+                     .agg(F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls")).where(F.col("bad_urls") >= min_urls)
+                     .select("token", (F.col("bad_urls") / F.col("urls")).alias("confidence"), (F.col("bad_urls") / total).alias("support")))
+    single = counts.where(F.col("confidence") >= min_confidence).select(F.array("token").alias("tokens"), "confidence", "support")
+    open_ = counts.where(F.col("confidence") < min_confidence).select("token")
+    items = durable(join_measured(urls.select("row", "bad", F.explode("tokens").alias("token")), open_, "token")
+                    .groupBy("row", "bad").agg(F.collect_list("token").alias("items"))
+                    .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
+    mined = items.count()
+    rules = single
+    if mined:
+        # Half a URL less, so that rounding never asks for one more.
+        model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / mined, minConfidence=min_confidence).fit(items)
+        rules = single.unionByName(model.associationRules.where((F.col("consequent")[0] == BAD) & (F.size("antecedent") > 1)).select(
+            F.array_sort("antecedent").alias("tokens"), "confidence", (F.col("support") * mined / total).alias("support")))
+    rules = durable(rules.withColumn("rule_id", F.xxhash64("tokens")))
     # A rule is spare if one token fewer already is a rule.
     shorter = rules.where(F.size("tokens") > 1).select("rule_id", F.explode("tokens").alias("left_out"), "tokens").select(
         "rule_id", F.xxhash64(F.array_except("tokens", F.array("left_out"))).alias("shorter"))

@@ -72,6 +72,19 @@ def test_site_rules_and_mined_rules(spark):
     assert {r.verdict for r in urls.judge_urls(df, labels.limit(0)).where("rule is null").collect()} == {"allow"}
 
 
+def test_rules_do_not_vanish_in_a_large_table(spark):
+    bad = spark.range(20).select(F.concat(F.lit("http://pills.org/buy/"), "id").alias("url"), F.lit(True).alias("bad"))
+    # Neither part of this pair is mostly bad, both together are.
+    pair = spark.range(90).select(F.concat(F.lit("http://"), F.element_at(F.array(*map(F.lit, ("a.org/x/", "a.org/y/", "b.org/x/"))), (F.col("id") % 3 + 1).cast("int")), "id").alias("url"),
+                                  (F.col("id") % 3 == 0).alias("bad"))
+    good = spark.range(40_000).select(F.concat(F.lit("http://site"), "id", F.lit(".org/buy/"), "id").alias("url"), F.lit(False).alias("bad"))
+    few = spark.range(19).select(F.concat(F.lit("http://few.org/"), "id").alias("url"), F.lit(True).alias("bad"))
+    more = spark.range(31).select(F.concat(F.lit("http://"), F.lit("a.org/z/"), "id").alias("url"), F.lit(False).alias("bad")).unionByName(
+        spark.range(31).select(F.concat(F.lit("http://c.org/x/"), "id").alias("url"), F.lit(False).alias("bad")))
+    rules = urls.mine_rules(bad.unionByName(pair).unionByName(good).unionByName(few).unionByName(more)).collect()
+    assert {(tuple(r.tokens), r.confidence) for r in rules} == {(("host:pills",), 1.0), (("host:a", "path:x"), 1.0)}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 2000).cast("int")).alias("html"))
     odd = spark.createDataFrame([(None, None, None), (9000, None, "")], "page_id long, url string, html string")
