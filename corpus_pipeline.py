@@ -42,11 +42,12 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too; a character that is cut through goes as a whole."""
-    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = remove_repeats(docs, keep=rest)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut passages that an earlier document has too, in whole characters; other documents stay as they are."""
+    rest = [c for c in docs.columns if c != "text"]
+    cut = remove_repeats(docs.withColumn("_missing", F.col("text").isNull()), keep=[*rest, "_missing"], characters=True)
+    text = F.when(~F.col("_missing"), F.col("kept").cast("string"))
+    changed = {"text": text, "n_chars": F.when(F.col("n_spans") > 0, F.length(text)).otherwise(F.col("n_chars")).cast("long")}
+    return cut.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -372,13 +372,26 @@ def span_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(spans, pa.binary())], names=["doc_id", "part", "_spans"])
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the spans out of their texts."""
+def whole_characters(text: bytes, edges: list[int]) -> list[int]:
+    """Span edges moved inwards to the borders of UTF-8 characters, so that one shared in part stays."""
+    moved = []
+    for place, edge in enumerate(edges):
+        for _ in range(3):  # a character has three continuation bytes at most
+            if edge < len(text) and text[edge] & 0xC0 == 0x80:
+                edge += -1 if place % 2 else 1
+        moved.append(edge)
+    return moved
+
+
+def cut_batches(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
+    """Cut the spans out of their texts, or only the whole characters in them."""
     for batch in batches:
         kept, removed, count = [], [], []
         for text, spans in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist()):
             text = text or b""
             edges = np.frombuffer(spans or b"", np.int64).tolist()
+            if characters:
+                edges = whole_characters(text, edges)
             kept.append(b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
             removed.append(len(text) - len(kept[-1]))
             count.append(len(edges) // 2)
@@ -388,7 +401,7 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str] | None = None, characters: bool = False) -> DataFrame:
     """Cut out every byte that belongs to a string of ``min_length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before it in the
@@ -399,6 +412,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str
     ``doc_id``. Rows that repeat a ``doc_id`` are one document: equal texts
     count once and all get the same cuts, while a different text comes before or
     after them in a fixed order, so one copy of every string stays.
+    With ``characters``, a character of which only some bytes repeat stays whole.
     """
     keep = keep or ["doc_id"]
     texts, once = numbered_texts(docs.select(
@@ -412,7 +426,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str
     joined = join_measured(texts, spans, ["doc_id", "part"], "left", F.octet_length("_spans") + 64).select(
         "_row.*", size.alias("n_bytes"), F.col("text").alias("_text"), "_spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("_spans", "_text").schema)
-    return joined.mapInArrow(cut_batches, f"{schema}, kept binary, n_removed long, n_spans long")
+    return joined.mapInArrow(lambda b: cut_batches(b, characters), f"{schema}, kept binary, n_removed long, n_spans long")
 
 
 def removed_repeats(spark, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -12,3 +14,12 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long").repartition(4)
     got = corpus_pipeline.keep_first_copies(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, text, 1), (3, other, 0), (4, None, 4), (None, other, 0), (None, other, 0)], key=str)
+
+
+def test_cutting_changes_only_what_repeats(spark):
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=150))
+    # Made-up texts: é and è share their first byte, é and ĩ their last one, and some hold a replacement character of their own.
+    rows = [(1, f"\ufffdone é{passage}é", 159), (2, f"two\ufffd ĩ{passage}è", 159), (3, "short \ufffd", 7), (4, None, None), (5, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {tuple(r) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {rows[0], (2, "two\ufffd ĩè", 7), *rows[2:]}
