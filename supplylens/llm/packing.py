@@ -38,8 +38,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def split(self, text: bytes) -> list[bytes]:
-        """Parts at ASCII white space; in lower case, unless the text may hold control strings."""
-        return text.split() if b"<|" in text else text.lower().split()
+        """Parts at ASCII white space; plain ASCII ones in lower case, unless the text may hold control strings.
+
+        Other words keep their capitals: a small letter may compose with the mark after it where the capital does not.
+        """
+        if b"<|" in text:
+            return text.split()
+        return text.lower().split() if text.isascii() else [w.lower() if w.isascii() else w for w in text.split()]
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not known yet, each stem and each tail of punctuation once."""

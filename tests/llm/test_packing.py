@@ -17,7 +17,7 @@ def test_pieces_rebuild_the_encoded_documents(spark, monkeypatch):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").collect()]
     # Made-up odd texts: control strings, combining marks and unusual white space.
     rows += [(-1, None), (-2, ""), (-3, "<|endoftext|> it's a b é ́x\x1cy\x85z"), (-4, "a " * 70_000), (-5, "don't" * 900),
-             (-6, "<|startoftext|><|endoftext|>x <|end oftext|>"), (-7, "﻿a ​b　c"), rows[0]]
+             (-6, "<|startoftext|><|endoftext|>x <|end oftext|>"), (-8, "J\u030c H\u0331 T\u0308 W\u030a Y\u030a Plain J\u030cA."), (-7, "﻿a ​b　c"), rows[0]]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, length int")
     got = packing.pack_documents(docs, path).collect()
     tokenizer = Tokenizer.from_file(path)
