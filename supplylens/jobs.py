@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.plans import checks, quality, reports, scorecards, staging
+from supplylens.plans import checks, flows, labels, quality, reports, scorecards, staging
 from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, PARTNER_TABLES, STAGING_TABLES, SupplyChainModel
 from supplylens.sources import RAW_COLUMNS
 from supplylens.sources import load_raw_tables as _load_raw
@@ -384,6 +384,54 @@ def order_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecards.order_fulfillment(m.table("sales_orders"), m.table("shipment_fulfillment"))
 
 
+# Flows of stock, demand and money.
+
+def rolling_weeks_of_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots with weeks of supply from the sales of the 30 days before each snapshot's own date."""
+    m = _model(spark, source_dir)
+    return flows.rolling_weeks_of_supply(m.table("inventory"), m.table("commercial_sales"))
+
+
+def stock_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How receipts and shipments moved stock from each snapshot to the next, and what they leave unexplained."""
+    m = _model(spark, source_dir)
+    return flows.stock_ledger(m.table("inventory"), m.table("purchase_orders"), m.table("shipments"))
+
+
+def fifo_cost_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipped order lines with the cost of the purchase order lines that their units came from, first in, first out."""
+    m = _model(spark, source_dir)
+    return flows.fifo_cost_of_sales(m.table("sales_orders"), m.table("purchase_orders"))
+
+
+def reorder_plan(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Units of each product to reorder, from stock, open orders, recent sales and actual lead time."""
+    m = _model(spark, source_dir, as_of)
+    stock = scorecards.current_stock(m.table("inventory"), m.table("commercial_sales"), m.as_of)
+    return flows.reorder_plan(stock, m.table("inbound_supply"), m.table("commercial_sales"), m.as_of)
+
+
+def parent_customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by ultimate parent customer and currency."""
+    m = _model(spark, source_dir)
+    return flows.parent_customer_sales(m.table("commercial_sales"), m.table("customers"))
+
+
+def learn_outlier_limits(spark: SparkSession, source_dir: str, as_of: AsOf = None, low: float = 0.01, high: float = 0.99,
+                         error: float = 0.001) -> DataFrame:
+    """Outlier limits of weeks of supply, marketing return and fulfillment time, learned per warehouse, platform and carrier."""
+    m = _model(spark, source_dir, as_of)
+    return flows.learn_outlier_limits(m.table("inventory_position"), m.table("marketing_performance"), m.table("shipment_fulfillment"),
+                                      low, high, error)
+
+
+def suggest_taxonomy_rules(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """Raw labels that no mapping rule covers, with the nearest standard values as suggested rules."""
+    m = _model(spark, source_dir)
+    feeds = {feed: m.raw(feed) for columns in labels.MAPPED_COLUMNS.values() for feed, _ in columns}
+    return labels.suggest_taxonomy_rules(feeds, m.table("taxonomy"), max_distance)
+
+
 # Builds.
 
 def build_staging_tables(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:

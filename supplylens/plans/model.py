@@ -36,6 +36,14 @@ MART_TABLES: tuple[str, ...] = (
     "product_performance",
 )
 
+# The order in which tables are written: each reads only tables of earlier layers.
+LAYERS: tuple[tuple[str, ...], ...] = (
+    ("taxonomy",),
+    (*STAGING_TABLES[1:], *PARTNER_TABLES[:3]),
+    (*DIMENSION_TABLES, *PARTNER_TABLES[3:], "commercial_sales", "shipment_fulfillment", "inbound_supply", "marketing_performance"),
+    ("inventory_position", "product_performance"),
+)
+
 
 class SupplyChainModel:
     """Every table of the pipeline over one folder of raw feeds, or over one database that has them as tables.
@@ -94,81 +102,26 @@ class SupplyChainModel:
             return self.table(name)
         raise AttributeError(name)
 
-    def materialize(self, names: Iterable[str], root: str, max_concurrent: int = 8) -> dict[str, str]:
+    def materialize(self, names: Iterable[str], root: str) -> dict[str, str]:
         """Write each named table under ``root`` (replacing old contents) and use the written copy.
 
-        Tables are written in waves: a table waits until every table it reads
-        that is also being written has been written, so it starts from those
-        files; the tables of one wave run as concurrent Spark jobs (at most
-        ``max_concurrent`` at a time). Plans are built and written copies
-        swapped in on the calling thread only. Returns the folder of every
-        written table.
+        Layers are written one after another, so each starts from the files of
+        those before; the tables of one layer are written side by side. Returns the
+        folder of every written table.
         """
-        pending = list(dict.fromkeys(names))
-        paths: dict[str, str] = {}
-        while pending:
-            waiting = set(pending)
-            wave = [n for n in pending if not (_upstream(n) & waiting)]
-            plans = {name: self.table(name) for name in wave}
-            targets = {name: table_path(root, name) for name in wave}
-            with ThreadPoolExecutor(max_workers=max(1, min(max_concurrent, len(wave)))) as pool:
-                writes = [pool.submit(write_table, plans[n], targets[n]) for n in wave]
-                for write in writes:
-                    write.result()
-            for name in wave:
-                self._tables[name] = self.spark.read.parquet(targets[name])
-                if name == "taxonomy":
-                    self._rules = None
-            paths.update(targets)
-            pending = [n for n in pending if n not in targets]
+        wanted, paths = set(names), {}
+        for layer in LAYERS:
+            plans = {name: self.table(name) for name in layer if name in wanted}
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(lambda name: write_table(plans[name], table_path(root, name)), plans))
+            for name in plans:
+                paths[name] = table_path(root, name)
+                self._tables[name] = self.spark.read.parquet(paths[name])
+            if "taxonomy" in plans:
+                self._rules = None
         return paths
 
 
-# The tables each table is built from (cleaned feeds built with mapping rules read the taxonomy).
-_READS: dict[str, tuple[str, ...]] = {
-    "taxonomy": (),
-    "products": ("taxonomy",),
-    "product_hierarchy": ("taxonomy",),
-    "customers": ("taxonomy",),
-    "sales_orders": ("taxonomy",),
-    "retail_pos": ("taxonomy",),
-    "campaigns": ("taxonomy",),
-    "marketing_metrics": (),
-    "inventory": ("taxonomy",),
-    "purchase_orders": ("taxonomy",),
-    "shipments": ("taxonomy",),
-    "shipment_events": (),
-    "warehouses": ("taxonomy",),
-    "suppliers": ("taxonomy",),
-    "carriers": (),
-    "dim_warehouses": ("warehouses",),
-    "dim_suppliers": ("suppliers",),
-    "dim_carriers": ("carriers",),
-    "dim_products": ("products", "product_hierarchy"),
-    "dim_customers": ("customers",),
-    "dim_dates": ("sales_orders", "retail_pos"),
-    "commercial_sales": ("sales_orders", "retail_pos"),
-    "inventory_position": ("inventory", "commercial_sales"),
-    "shipment_fulfillment": ("shipments", "shipment_events"),
-    "inbound_supply": ("purchase_orders",),
-    "marketing_performance": ("marketing_metrics", "campaigns"),
-    "product_performance": ("dim_products", "commercial_sales", "inventory", "shipments", "marketing_metrics",
-                            "campaigns"),
-}
-
-
-def _upstream(name: str) -> set[str]:
-    """Every table ``name`` is built from, directly or through other tables."""
-    seen: set[str] = set()
-    todo = list(_READS.get(name, ()))
-    while todo:
-        table = todo.pop()
-        if table not in seen:
-            seen.add(table)
-            todo.extend(_READS.get(table, ()))
-    return seen
-
-
 def _campaigns(m: SupplyChainModel) -> DataFrame:
     return staging.clean_campaigns(m.raw("marketing_campaigns_raw"), m.rules, dedupe=m.dedupe_campaigns)
 

@@ -2,6 +2,7 @@
 
 from supplylens.sources.raw import (
     MissingColumnsError,
+    declared_columns,
     feed_files,
     load_named_source,
     load_raw_tables,
@@ -12,8 +13,8 @@ from supplylens.sources.raw import (
 )
 from supplylens.sources.schemas import PARTNER_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
 from supplylens.sources.sinks import (
+    cut_lineage,
     fresh_if_changed,
-    publish_table,
     state_folder,
     storage_root,
     table_path,
@@ -25,12 +26,13 @@ __all__ = [
     "PARTNER_TABLES",
     "RAW_COLUMNS",
     "RAW_TABLES",
+    "cut_lineage",
+    "declared_columns",
     "feed_files",
     "fresh_if_changed",
     "load_named_source",
     "load_raw_tables",
     "load_source",
-    "publish_table",
     "raw_path",
     "raw_row_counts",
     "raw_schema",

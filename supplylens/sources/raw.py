@@ -73,7 +73,6 @@ def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a feed as they are now: ``file``, ``size`` and ``modified``."""
-    return spark.read.parquet(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_modification_time").alias("modified")).distinct()
+    """The files of a feed as they are now: ``file``, ``size`` and ``modified``; their contents are not read."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.col("path").alias("file"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))

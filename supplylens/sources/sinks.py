@@ -69,17 +69,9 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def publish_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Make a result queryable by name; with a location, write it there first.
-
-    Without a location the DataFrame is registered as a temporary view. With
-    one, it is written as Parquet (replacing old contents), read back, and the
-    read-back table is registered, so later queries start from the written
-    files rather than recomputing the lineage.
-    """
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder, so that what follows starts from files."""
     spark = df.sparkSession
-    if location:
-        write_table(df, location)
-        df = spark.read.parquet(location)
-    df.createOrReplaceTempView(name)
-    return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(table_path(storage_root(spark), "checkpoints"))
+    return df.checkpoint()

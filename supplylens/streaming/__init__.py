@@ -1,20 +1,18 @@
-"""Incremental processing: the shipment milestone stream and order-line batch merges."""
+"""Incremental processing: shipment streams and order-line merges."""
 
-from supplylens.streaming.merge import OrderLineTarget, merge_batches, merge_sales_order_batches, order_year_batches
-from supplylens.streaming.milestones import (
-    current_milestones,
-    milestone_aggregate,
-    run_milestone_stream,
-    stream_shipment_milestones,
-)
+from supplylens.streaming.merge import OrderLineTarget, merge_batches, merge_sales_order_batches
+from supplylens.streaming.milestones import milestone_aggregate, run_event_stream, run_milestone_stream, stream_shipment_milestones
+from supplylens.streaming.stalled import delivery_times, stalled_shipments, stream_stalled_shipments
 
 __all__ = [
     "OrderLineTarget",
-    "current_milestones",
+    "delivery_times",
     "merge_batches",
     "merge_sales_order_batches",
     "milestone_aggregate",
-    "order_year_batches",
+    "run_event_stream",
     "run_milestone_stream",
+    "stalled_shipments",
     "stream_shipment_milestones",
+    "stream_stalled_shipments",
 ]

@@ -17,6 +17,8 @@ store provider.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,9 +27,6 @@ from supplylens import config
 from supplylens.functions import parse_timestamp
 from supplylens.sources import feed_files, fresh_if_changed, raw_path, raw_schema, state_folder, table_path
 
-OUTPUT_COLUMNS = ("shipment_id", "picked_up_ts", "delivered_ts", "event_rows")
-OUTPUT_SCHEMA = "shipment_id string, picked_up_ts timestamp_ntz, delivered_ts timestamp_ntz, event_rows bigint"
-
 
 def milestone_aggregate(events: DataFrame) -> DataFrame:
     """Per shipment id as given (NULL one group): first pickup, last delivery, all rows.
@@ -49,21 +48,17 @@ def _write_batch(updates_root: str):
     return write
 
 
-def current_milestones(spark: SparkSession, updates_root: str) -> DataFrame:
+def latest_updates(updates: DataFrame) -> DataFrame:
     """Per shipment, its row from the latest batch that changed it."""
-    try:
-        updates = spark.read.parquet(updates_root)
-    except AnalysisException:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
     latest = Window.partitionBy("shipment_id").orderBy(F.col("batch").desc())
-    return (updates.withColumn("__row", F.row_number().over(latest))
-            .where(F.col("__row") == 1).select(*OUTPUT_COLUMNS))
+    return updates.withColumn("__row", F.row_number().over(latest)).where(F.col("__row") == 1).drop("__row", "batch")
 
 
-def run_milestone_stream(
-    spark: SparkSession, events_path: str, root: str, max_files_per_trigger: int | None = None,
+def run_event_stream(
+    spark: SparkSession, events_path: str, root: str, aggregate: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every event file at ``events_path`` and return the current milestones.
+    """Process every event file at ``events_path`` and return what ``aggregate`` keeps for each shipment.
 
     ``events_path`` is one Parquet file or a folder of them. ``root`` holds the
     stream's checkpoint and its per-batch updates; reuse it to resume after a
@@ -78,14 +73,24 @@ def run_milestone_stream(
     path = events_path.rstrip("/")
     events = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     updates_root = table_path(root, "updates")
-    query = (milestone_aggregate(events).writeStream
+    query = (aggregate(events).writeStream
              .outputMode("update")
              .option("checkpointLocation", table_path(root, "checkpoint"))
              .foreachBatch(_write_batch(updates_root))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_milestones(spark, updates_root)
+    try:
+        return latest_updates(spark.read.parquet(updates_root))
+    except AnalysisException:
+        return aggregate(spark.createDataFrame([], raw_schema("shipment_events_raw"))).limit(0)
+
+
+def run_milestone_stream(
+    spark: SparkSession, events_path: str, root: str, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The current milestones of every shipment; see :func:`run_event_stream`."""
+    return run_event_stream(spark, events_path, root, milestone_aggregate, max_files_per_trigger)
 
 
 def stream_shipment_milestones(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:

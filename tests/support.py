@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 from supplylens import jobs, streaming
-from supplylens.sources import RAW_TABLES, raw_path
+from supplylens.sources import RAW_COLUMNS, raw_path
 
 CHECK_AS_OF = "2024-12-31"
 
@@ -37,7 +37,7 @@ def normalized_rows(rows) -> Counter:
 def duckdb_rows(source_dir: str, sql: str):
     """Run ``sql`` in DuckDB over the raw feeds of ``source_dir`` registered as views."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_COLUMNS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_path(source_dir, name)}')")
     result = con.execute(sql)
     columns = [c[0] for c in result.description]
