@@ -65,10 +65,13 @@ def differing(ours: DataFrame, theirs: DataFrame, key: list[str]) -> DataFrame:
 def audit_replica(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Records in which the replica ``theirs`` differs from ``ours``.
 
-    Both have ``archive``, ``offset``, ``record_id``, ``n_bytes`` and
-    ``digest``. Returns ``archive``, ``offset``, the ``record_id`` and
-    ``n_bytes`` of the copy that has the record, and ``damage``: ``changed``,
-    ``missing`` (in the replica) or ``added``.
+    Both have ``archive``, ``record_id``, ``n_bytes``, ``digest`` and ``offset``,
+    each side with the offsets of its own files. Returns ``archive``, the
+    ``offset``, ``record_id`` and ``n_bytes`` of the copy that has the record (ours,
+    if both have it), and ``damage``: ``changed``, ``missing`` (in the replica) or
+    ``added``. A lost or longer record moves all that follow it; their ranges
+    differ, too, but a record that only moved is no damage. Records that repeat an
+    id are told apart by their order, those without an id by their content.
     """
     ours, theirs = durable(ours), durable(theirs)
     end = ours.select("offset").unionByName(theirs.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -84,17 +87,19 @@ def audit_replica(ours: DataFrame, theirs: DataFrame) -> DataFrame:
             left, right = (side.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, on, "left_semi") for side in (left, right))
         branches = durable(differing(left, right, ["archive", "node"]).select("archive", "node"))
 
-    def suspects(side: DataFrame) -> DataFrame:
-        # Several records at one offset can only be repeats of an empty length; they are told apart by their number.
-        place = Window.partitionBy("archive", "offset").orderBy("record_id", "digest")
+    key = ["archive", "known_id", "content", "place"]
+
+    def suspects(side: DataFrame, name: str) -> DataFrame:
+        # A record of a sound range is in the same range of the other side, so its counterpart is no suspect either.
+        known = F.coalesce("record_id", F.lit(0))
+        content = F.when(F.col("record_id").isNull(), F.col("digest")).otherwise("")
+        place = F.row_number().over(Window.partitionBy("archive", "known_id", "content").orderBy("offset", "digest"))
         return (side.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(branches, ["archive", "node"], "left_semi")
-                .withColumn("place", F.row_number().over(place)))
+                .withColumns({"known_id": known, "content": content}).withColumn("place", place)
+                .select(*key, F.struct("offset", "record_id", "n_bytes", "digest").alias(name)))
 
-    left, right = suspects(ours), suspects(theirs)
-    key = ["archive", "offset", "place"]
-    both = left.select(*key, F.struct("record_id", "n_bytes", "digest").alias("a")).join(
-        right.select(*key, F.struct("record_id", "n_bytes", "digest").alias("b")), key, "full")
+    both = suspects(ours, "a").join(suspects(theirs, "b"), key, "full")
     found = F.coalesce("a", "b")
     damage = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
     return both.where(~F.col("a.digest").eqNullSafe(F.col("b.digest"))).select(
-        "archive", "offset", found["record_id"].alias("record_id"), found["n_bytes"].alias("n_bytes"), damage.alias("damage"))
+        "archive", found["offset"].alias("offset"), found["record_id"].alias("record_id"), found["n_bytes"].alias("n_bytes"), damage.alias("damage"))

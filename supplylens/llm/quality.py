@@ -129,6 +129,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
             .limit(2 * per_class).collect())  # a repeated doc_id must not exceed the bound
     if not rows:
         return None
+    rows.sort()  # tasks end in any order, and the scores must not depend on it
     counts = np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]).astype(np.float32)
     return fit_votes(counts, np.array([r["quality"] for r in rows]))
 

@@ -27,6 +27,8 @@ from supplylens.llm.shared import durable, join_measured, repeated_ids
 
 ANCHOR_BYTES = 32
 MIN_LENGTH = 100
+#: Longest length for which three hashes of 64 bytes leave no gap in a segment.
+MAX_LENGTH = 106
 #: Bytes of a text buffer that are hashed at once.
 SLAB_BYTES = 1 << 17
 #: Bytes of segment text in one suffix array.
@@ -61,7 +63,7 @@ def segments_of(data: np.ndarray, valid: np.ndarray, min_length: int):
     start, windows = start[keep], windows[keep]
     length = windows + min_length - 1
     whole, last = hashes[6], start + length - 64
-    # Three overlapping 64-byte hashes cover a segment, which has at most 2 * min_length - 32 bytes.
+    # Three overlapping 64-byte hashes cover a segment, which has at most 2 * min_length - 32 bytes, 180 at MAX_LENGTH.
     text = mixed(whole[start] * np.uint64(3) + length.astype(np.uint64)
                  + mixed(whole[np.minimum(start + 52, last)]) * np.uint64(5) + mixed(whole[last] + np.uint64(1)))
     return start, windows, mixed(hashes[5][anchor[start]]), text
@@ -340,8 +342,8 @@ def find_repeats(texts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     or earlier in the same document, where part ``n`` starts at
     ``n << PART_BITS``. Rows without id or text have none.
     """
-    if not 2 * ANCHOR_BYTES + 36 <= min_length <= 116:
-        raise ValueError("min_length must be between 100 and 116 bytes")
+    if not MIN_LENGTH <= min_length <= MAX_LENGTH:
+        raise ValueError(f"min_length must be between {MIN_LENGTH} and {MAX_LENGTH} bytes")
     texts = texts.where("doc_id is not null and text is not null").select("doc_id", "part", "text")
     found = durable(settled(texts.mapInArrow(lambda b: segment_batches(b, min_length), SEGMENTS)))
     copies, open_ = found.where("repeated"), found.where("not repeated")

@@ -42,15 +42,17 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("group_segments", [4096, 3])
-def test_removes_exactly_the_bytes_of_earlier_strings(spark, monkeypatch, group_segments):
+@pytest.mark.parametrize(("group_segments", "length"), [(4096, 100), (3, 100), (4096, repeats.MAX_LENGTH)])
+def test_removes_exactly_the_bytes_of_earlier_strings(spark, monkeypatch, group_segments, length):
     monkeypatch.setattr(repeats, "GROUP_SEGMENTS", group_segments)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, runs string").repartition(5)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, length).collect()}
     whole = got.pop(None)
     assert whole[1:3] == (0, 0)
-    assert got == brute_force(rows)
+    assert got == brute_force(rows, length)
+    with pytest.raises(ValueError, match="between"):
+        repeats.remove_repeats(docs, repeats.MAX_LENGTH + 1)
 
 
 @pytest.mark.parametrize("group_segments", [4096, 3])

@@ -97,3 +97,22 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     got = {(r.record_id, r.damage) for r in fixity.audit_replica(ours, theirs).collect()}
     assert got == {(3, "changed"), (4999, "changed"), (10, "missing"), (2500, "missing"), (-5, "added")}
     assert fixity.audit_replica(ours.limit(0), ours.limit(0)).count() == 0
+
+
+def test_lost_record_moves_others_without_damage(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 4096)
+    monkeypatch.setattr(fixity, "FANOUT", 4)
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 300).cast("int")).alias("html"))
+    nameless = spark.createDataFrame([(None, None, f"{i}") for i in range(20)], "page_id long, url string, html string")
+    records = fixity.page_records(pages.unionByName(nameless))
+    ours = fixity.with_offsets(records)
+    assert ours.where("archive = 0").agg(F.max("offset")).first()[0] > 4096 * 4 * 4  # three levels and more
+    # Made-up damage: one record lost at the start, one longer in the middle, one of those without an id lost.
+    lost = ours.where("archive = -1").orderBy("offset").first()
+    theirs = fixity.with_offsets(
+        records.where("not (record_id <=> 5)").where(F.col("digest") != lost.digest)
+        .withColumn("n_bytes", F.when(F.col("record_id") == 500, F.col("n_bytes") + 7).otherwise(F.col("n_bytes")))
+        .withColumn("digest", F.when(F.col("record_id") == 500, "altered").otherwise(F.col("digest"))))
+    got = {(r.record_id, r.damage) for r in fixity.audit_replica(ours, theirs).collect()}
+    assert got == {(5, "missing"), (500, "changed"), (None, "missing")}
+    assert fixity.audit_replica(ours, theirs).count() == 3

@@ -31,6 +31,7 @@ def test_links_of_near_duplicates(spark, monkeypatch, block):
     df = spark.createDataFrame([(*r, 0) for r in [*rows, rows[3]]], "vec_id long, embedding array<double>, label int, n_links int")
     got = {r.vec_id: r for r in vectors.near_duplicate_vectors(df.repartition(4)).collect()}
     assert len(got) == len(rows)
+    assert got[6006].n_links == 0  # of another length than all others
     use = [r for r in rows if r[2] is not None and is_finite(r[1]) and any(r[1]) and len(r[1]) == 64]
     m = np.array([r[1] for r in use])
     m /= np.linalg.norm(m, axis=1, keepdims=True)
@@ -47,19 +48,30 @@ def test_links_of_near_duplicates(spark, monkeypatch, block):
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
 
 
-def test_recall_of_the_filters_in_64_dimensions():
+@pytest.mark.parametrize("size", [2, 3, 5, 8, 16, 24, 32, 64, 200])
+def test_recall_of_the_filters(size):
     rng = np.random.default_rng(9)
-    a = rng.standard_normal((4000, 64))
+    a = rng.standard_normal((1000, size))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     noise = rng.standard_normal(a.shape)
     noise -= (noise * a).sum(axis=1, keepdims=True) * a
     noise /= np.linalg.norm(noise, axis=1, keepdims=True)
     b = 0.981 * a + np.sqrt(1 - 0.981**2) * noise
-    found = np.zeros(len(a), bool)
+    found, entries = np.zeros(len(a), bool), 0
     for number in range(vectors.ROTATIONS):
         sides = [{*zip(*map(np.ndarray.tolist, vectors.exceeded_filters(x, number)))} for x in (a, b)]
         found[[row for row, _ in sides[0] & sides[1]]] = True
+        entries += len(sides[0])
     assert found.mean() > 0.98
+    assert entries < 400 * len(a)
+
+
+def test_equal_vectors_of_mixed_lengths_cost_one_comparison(spark):
+    rng = np.random.default_rng(2)
+    kinds = [rng.standard_normal(size).tolist() for size in (3, 16, 48, 64)]
+    rows = [(i, kinds[i % 4], 1) for i in range(40_000)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {tuple(r) for r in got.groupBy("component_id", "n_links").count().collect()} == {(i, 9999, 10_000) for i in range(4)}
 
 
 @pytest.mark.parametrize(("group", "k"), [(8192, 10), (100, 3)])
