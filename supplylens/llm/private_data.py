@@ -26,6 +26,8 @@ FORMATS = {
 }
 #: Anything that looks like an identifier: letters and digits, in parts, with a digit in the first one that is not all letters.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9]++(?:[-./_][A-Za-z0-9]++)*+"
+#: What every match has at least one of.
+HINT = "[0-9@]"
 LEARNED = "identifier"
 MIN_DIGITS = 4
 
@@ -82,7 +84,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
     every = F.concat(*[matches(kind, pattern) for kind, pattern in {**FORMATS, LEARNED: IDENTIFIER}.items()])
-    found = texts.select("row", "doc_id", F.posexplode_outer(F.when(F.col("text").rlike("[0-9@]"), every)).alias("place", "match"))
+    found = texts.select("row", "doc_id", F.posexplode_outer(F.when(F.col("text").rlike(HINT), every)).alias("place", "match"))
     # Matches and the text between them add up to the place of each match.
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("place"))
     placed = found.select("row", "doc_id", "place", "match.*").repartition("row").withColumn("end", end).select(
@@ -112,8 +114,12 @@ def trusted_patterns(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """Patterns that identifiers follow often enough, by scoring patterns and identifiers in turns."""
     pairs = durable(mentions.where("kind is not null and pattern is not null").groupBy("pattern", "value").agg(
         F.count("*").alias("n"), F.max(F.col("kind") != LEARNED).alias("seed")))
-    supported = durable(pairs.groupBy("pattern").count().where(F.col("count") >= MIN_SUPPORT).select("pattern"))
-    graph = durable(pairs.join(count_patterns(docs, supported), "pattern").withColumn("score", F.col("seed").cast("double")))
+    total = F.sum("n").alias("total")
+    supported = durable(pairs.groupBy("pattern").agg(F.count("*").alias("values"), total).where(F.col("values") >= MIN_SUPPORT))
+    # Common words occur too often already in the texts that have identifiers, so their other places need no count.
+    seen = count_patterns(docs.where(F.col("text").rlike(HINT)), supported)
+    possible = durable(supported.join(seen, "pattern").where(F.col("total") >= MIN_CONFIDENCE * F.col("uses")).select("pattern"))
+    graph = durable(pairs.join(count_patterns(docs, possible), "pattern").withColumn("score", F.col("seed").cast("double")))
     for left in reversed(range(ROUNDS)):
         confidence = F.sum(F.col("n") * F.col("score")) / F.first("uses")
         trusted = graph.groupBy("pattern").agg(confidence.alias("confidence"), F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("support")).where(
