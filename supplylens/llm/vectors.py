@@ -26,9 +26,9 @@ COSINE = 0.98
 CODEWORDS = 1024
 ROTATIONS = 2
 #: Filters of one rotation that a random vector exceeds on average; the threshold for each dimension follows from it.
-FILTERS = 50
+FILTERS = 16
 #: A vector also belongs to all filters that are nearly as good as its best one, so none is without a filter.
-NEAR_BEST = 0.06
+NEAR_BEST = 0.03
 #: Vectors of one side of a compared block, and rows that are compared at once.
 BLOCK_VECTORS = 1024
 ROWS_AT_ONCE = 512
