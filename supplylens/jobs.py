@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.plans import checks, flows, labels, quality, reports, scorecards, staging
+from supplylens.plans import checks, demand, flows, labels, quality, reports, scorecards, staging
 from supplylens.plans.model import DIMENSION_TABLES, MART_TABLES, PARTNER_TABLES, STAGING_TABLES, SupplyChainModel
 from supplylens.sources import RAW_COLUMNS
 from supplylens.sources import load_raw_tables as _load_raw
@@ -432,6 +432,25 @@ def suggest_taxonomy_rules(spark: SparkSession, source_dir: str, max_distance: i
     return labels.suggest_taxonomy_rules(feeds, m.table("taxonomy"), max_distance)
 
 
+# Demand.
+
+def forecast_demand(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly unit sales expected of each product, by exponential smoothing fitted to its history."""
+    m = _model(spark, source_dir, as_of)
+    return demand.forecast_demand(m.table("commercial_sales"), m.as_of)
+
+
+def campaign_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit sales of each campaign's product during its flight against as many days before."""
+    m = _model(spark, source_dir, dedupe_campaigns=True)
+    return demand.campaign_uplift(m.table("campaigns"), m.table("commercial_sales"), m.table("marketing_metrics"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
+    """Products that customers order together more often than chance would have it."""
+    return demand.products_bought_together(_model(spark, source_dir).table("sales_orders"), min_orders)
+
+
 # Builds.
 
 def build_staging_tables(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:

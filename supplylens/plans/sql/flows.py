@@ -86,7 +86,33 @@ SELECT mapping_type, raw_value, row_count, suggested_value, distance FROM (
     best AS (SELECT * FROM near WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY mapping_type, raw_value))
   SELECT l.*, value AS suggested_value, distance FROM label l LEFT JOIN best USING (mapping_type, raw_value))""")
 
+CAMPAIGN_UPLIFT = with_tables(("campaigns_deduped", "commercial_sales", "marketing_metrics"), """
+SELECT campaign_id, campaign_name, product_sku, campaign_start_date, campaign_end_date, flight_days, units_during, units_before,
+  units_during - units_before AS extra_units,
+  CASE WHEN units_before > 0 THEN (units_during - units_before)::DOUBLE / units_before::DOUBLE END AS uplift, other_campaigns, spend FROM (
+  SELECT c.*, CASE WHEN flight_days IS NOT NULL THEN coalesce((SELECT sum(units) FROM commercial_sales s WHERE s.product_sku = c.product_sku
+      AND transaction_date >= campaign_start_date AND transaction_date <= campaign_end_date), 0) END AS units_during,
+    CASE WHEN flight_days IS NOT NULL THEN coalesce((SELECT sum(units) FROM commercial_sales s WHERE s.product_sku = c.product_sku
+      AND transaction_date < campaign_start_date AND transaction_date >= campaign_start_date - flight_days), 0) END AS units_before,
+    CASE WHEN flight_days IS NOT NULL THEN (SELECT count(*) - 1 FROM campaigns_deduped o WHERE o.product_sku = c.product_sku
+      AND o.campaign_end_date >= o.campaign_start_date AND o.campaign_start_date <= c.campaign_end_date
+      AND o.campaign_end_date >= c.campaign_start_date - flight_days) END AS other_campaigns,
+    coalesce((SELECT sum(m.spend) FROM marketing_metrics m WHERE m.campaign_id = c.campaign_id), 0) AS spend
+  FROM (SELECT *, CASE WHEN campaign_end_date >= campaign_start_date AND product_sku IS NOT NULL
+    THEN (campaign_end_date - campaign_start_date + 1)::INTEGER END AS flight_days FROM campaigns_deduped) c)""")
+
+BOUGHT_TOGETHER = with_tables(("sales_orders",), """
+SELECT a.product_sku AS product_a, b.product_sku AS product_b, count(*) AS orders_together, any_value(a.orders) AS orders_a,
+  any_value(b.orders) AS orders_b, count(*)::DOUBLE * any_value(a.n) / (any_value(a.orders) * any_value(b.orders)) AS lift
+FROM (SELECT *, count(*) OVER (PARTITION BY product_sku) AS orders, (SELECT count(DISTINCT order_id) FROM sales_orders WHERE product_sku IS NOT NULL) AS n
+    FROM (SELECT DISTINCT order_id, product_sku FROM sales_orders WHERE product_sku IS NOT NULL)) a
+  JOIN (SELECT *, count(*) OVER (PARTITION BY product_sku) AS orders
+    FROM (SELECT DISTINCT order_id, product_sku FROM sales_orders WHERE product_sku IS NOT NULL)) b
+  ON a.order_id = b.order_id AND a.product_sku < b.product_sku GROUP BY 1, 2 HAVING count(*) >= 2""")
+
 FLOW_SQL = {
+    "campaign_uplift": CAMPAIGN_UPLIFT,
+    "products_bought_together": BOUGHT_TOGETHER,
     "rolling_weeks_of_supply": ROLLING_SUPPLY,
     "stock_ledger": STOCK_LEDGER,
     "fifo_cost_of_sales": FIFO_COST,
