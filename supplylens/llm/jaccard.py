@@ -2,10 +2,12 @@
 
 Shingles get one global order, rare ones first. Two sets that are similar
 enough must then share several shingles within their first few, the prefix.
-Documents with the same size and the same prefix collapse into one group, and
-only groups that share enough of their prefixes are candidates. Groups that
-chain together in this way form a bundle; the documents of a bundle are
-expanded and verified exactly, in blocks of bounded size.
+Documents with the same size and the same prefix collapse into one group.
+Groups that agree in their most common prefix shingles live in one home, and a
+group also visits every other home with which it shares enough of its prefix.
+The documents of a home and its visitors are expanded and verified exactly, in
+blocks of bounded size. So only groups that the prefixes make candidates meet,
+and a large group of copies meets in its home instead of pair by pair.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -28,8 +30,6 @@ THRESHOLD = 80
 COUNTERS = 1 << 20
 #: Prefix shingles that similar documents share at least, if their sets are that large.
 SHARED = 4
-#: Groups with one prefix shingle up to which all their pairs are counted; more are taken for candidates as they are.
-COUNTED_GROUPS = 32
 SLICE = 1 << 14
 #: Documents of one side of a verified block.
 BLOCK_DOCS = 512
@@ -168,6 +168,56 @@ def verify_block(table: pa.Table, threshold: int) -> pa.Table:
     return pa.table({"a": ids[keep], "b": ids[first[keep]]})
 
 
+def candidate_visits(groups: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """The home of every group that shares prefix shingles, and the other homes that may hold similar groups.
+
+    ``groups`` has ``group_id``, ``size`` and ``prefix``. Returns ``group_id``
+    with ``home`` twice: where groups live, and where they visit. Of two homes
+    with candidates in both, the groups of the smaller one visit the larger.
+    """
+    entries = groups.select("group_id", "size", F.explode("prefix").alias("shingle"))
+    common = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
+    entries = durable(entries.join(common, "shingle"))
+    # Where a group lives decides only how much is compared: groups in one home share their most common shingles.
+    most_common = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("groups")).alias("rank"), "shingle"))), 1, SHARED)
+    homes = durable(entries.groupBy("group_id").agg(F.xxhash64(most_common["shingle"]).alias("home")))
+    located = entries.join(homes.join(homes.groupBy("home").agg(F.count("*").alias("residents")), "home"), "group_id").select(
+        "shingle", "group_id", "size", F.struct("residents", "home").alias("home"))
+    lists = located.groupBy("shingle", F.col("home").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    fits = (100 * F.col("most") >= threshold * F.col("size")) & (threshold * F.col("least") <= 100 * F.col("size"))
+    visits = (located.join(lists, "shingle").where((F.col("other") > F.col("home")) & fits)
+              .groupBy("group_id", "size", "other").agg(F.count("*").alias("shared"))
+              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * threshold / 100)))
+              .select("group_id", F.col("other.home").alias("home")))
+    return homes, visits
+
+
+def meetings(members: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """Where each document is compared: ``doc_id`` and ``stops``, each with ``home``, ``block`` and ``others``.
+
+    ``members`` has ``doc_id`` and ``group_id``. A home with its visitors is one
+    block if it is small. Otherwise residents and visitors are dealt into
+    blocks, and ``others`` tells with how many of them, from the first, a block
+    is compared: residents with all blocks, visitors with those of residents.
+    """
+    homes, visits = candidate_visits(groups, threshold)
+    # A group that shares nothing with others still has its own documents to compare.
+    residents = members.join(homes, "group_id", "left").select("doc_id", F.coalesce("home", F.xxhash64("group_id")).alias("home"), F.lit(True).alias("lives"))
+    visitors = members.join(visits, "group_id").select("doc_id", "home", F.lit(False).alias("lives"))
+    present = durable(residents.unionByName(visitors))
+    small = F.col("living") + F.col("visiting") <= BLOCK_DOCS
+    sizes = (present.groupBy("home").agg(F.count_if("lives").alias("living"), F.count_if(~F.col("lives")).alias("visiting"))
+             .where("living + visiting > 1")
+             .select("home", F.when(small, 1).otherwise(F.ceil(F.col("living") / BLOCK_DOCS)).cast("int").alias("own"),
+                     F.when(small, 0).otherwise(F.ceil(F.col("visiting") / BLOCK_DOCS)).cast("int").alias("guest")))
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    guest = ~F.col("lives") & (F.col("guest") > 0)
+    return (present.join(sizes, "home")
+            .select("doc_id", F.struct("home", F.when(guest, F.col("own") + dealt("guest")).otherwise(dealt("own")).alias("block"),
+                                       F.when(guest, F.col("own")).otherwise(F.col("own") + F.col("guest")).alias("others")).alias("stop"))
+            .groupBy("doc_id").agg(F.collect_list("stop").alias("stops")))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """Groups of documents whose shingle sets chain together at a Jaccard similarity of ``threshold`` percent.
 
@@ -191,29 +241,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, threshold: int =
     sets = durable(sets.withColumn("prefix_key", F.xxhash64("n_shingles", "prefix")))
     groups = sets.groupBy("prefix_key").agg(F.min("first_id").alias("group_id"), F.first("prefix").alias("prefix"),
                                             F.first("n_shingles").alias("size"))
-    entries = groups.select("group_id", "size", F.explode("prefix").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.min("group_id").alias("first_group"), F.count("*").alias("groups")).where("groups > 1")
-    entries = durable(entries.join(common, "shingle"))
-    few = entries.where(F.col("groups") <= COUNTED_GROUPS)
-    left, right = (few.select("shingle", F.col("group_id").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
-    least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    paired = (left.join(right, "shingle").where((F.col("a") > F.col("b")) & (100 * least >= threshold * most))
-              .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(most).alias("most"))
-              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("most") * threshold / 100))).select("a", "b"))
-    chained = paired.unionByName(entries.where(F.col("groups") > COUNTED_GROUPS).select(F.col("group_id").alias("a"), F.col("first_group").alias("b")))
-    # A group's own documents chain to its first one in the same way.
-    within = sets.join(groups.select("prefix_key", "group_id"), "prefix_key").select(F.col("first_id").alias("a"), F.col("group_id").alias("b"))
-    bundles = connected_components(chained.unionByName(within))
-
-    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
-    members = bundles.join(bundles.groupBy("component").agg(F.count("*").alias("size")), "component").select(
-        F.col("node").alias("doc_id"), "component", blocks.alias("blocks"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    expanded = join_measured(texts, durable(members), "doc_id").mapInArrow(
-        lambda b: set_batches(b, words), "doc_id long, component long, blocks int, block int, shingles binary")
-    links = (expanded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", "shingles", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-             .groupBy("component", "i", "j").applyInArrow(lambda t: verify_block(t.select(["doc_id", "shingles"]), threshold), "a long, b long"))
+    members = sets.select("prefix_key", F.col("first_id").alias("doc_id")).join(groups.select("prefix_key", "group_id"), "prefix_key")
+    stops = durable(meetings(members.select("doc_id", "group_id"), groups, threshold))
+
+    expanded = join_measured(texts, stops, "doc_id", row_bytes=32 + 16 * F.size("stops")).mapInArrow(
+        lambda b: set_batches(b, words), "doc_id long, stops array<struct<home:long,block:int,others:int>>, shingles binary")
+    links = (expanded.select("doc_id", "shingles", F.inline("stops"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+             .select("doc_id", "shingles", "home", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+             .groupBy("home", "i", "j").applyInArrow(lambda t: verify_block(t.select(["doc_id", "shingles"]), threshold), "a long, b long"))
     components = connected_components(links)
 
     first = sets.select(*same_set, "first_id").join(components, F.col("first_id") == F.col("node"), "left").select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from supplylens.llm import jaccard
 from supplylens.llm.shared import connected_components
@@ -48,10 +50,11 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize(("words", "threshold", "block", "counted"), [(3, 90, 512, 32), (5, 80, 4, 2)])
-def test_components_match_all_pairs(spark, monkeypatch, words, threshold, block, counted):
+@pytest.mark.parametrize(("words", "threshold", "block", "ordered"), [(3, 90, 512, True), (5, 80, 4, True), (5, 80, 4, False)])
+def test_components_match_all_pairs(spark, monkeypatch, words, threshold, block, ordered):
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
-    monkeypatch.setattr(jaccard, "COUNTED_GROUPS", counted)
+    if not ordered:  # as in a corpus so large that the counters tell nothing
+        monkeypatch.setattr(jaccard, "shingle_counters", lambda texts, words: np.zeros(jaccard.COUNTERS, np.uint32))
     rows = made_up_rows()
     sets = {i: shingles(t, words) for i, t in rows}
     pairs = [(a, b) for a in sets for b in sets
@@ -64,6 +67,20 @@ def test_components_match_all_pairs(spark, monkeypatch, words, threshold, block,
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_chained_groups_meet_only_where_they_are_candidates(spark):
+    """Each group shares two prefix shingles with the next one, too few for a candidate; two groups agree in six."""
+    chain = [(i, 50, list(range(8 * i, 8 * i + 10))) for i in range(300)]
+    alike = [(1000, 50, [9000, *range(9001, 9007), 1]), (1001, 52, [9100, *range(9001, 9007), 2])]
+    groups = spark.createDataFrame(chain + alike, "group_id long, size long, prefix array<long>")
+    members = groups.select("group_id", F.col("group_id").alias("doc_id"))
+    places = {}
+    for row in jaccard.meetings(members, groups, 80).collect():
+        for stop in row.stops:
+            places.setdefault(stop.home, set()).add(row.doc_id)
+    compared = {(a, b) for ids in places.values() for a in ids for b in ids if a < b}
+    assert (1000, 1001) in compared and len(compared) < 10
+
+
 def test_empty_table(spark):
     assert jaccard.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
