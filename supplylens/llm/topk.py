@@ -1,10 +1,15 @@
 """Exact top-k search by integer inner product, with pruning of blocks.
 
-The searched rows are split into groups of bounded size. Within a group, rows
-are put in an order that keeps similar ones together and cut into blocks, and
-each block knows the largest and smallest value of every term. Their sum for a
-query bounds every score in the block. A query visits the blocks of a group in
-the order of these bounds and stops when the next bound is below its kth score.
+The searched rows are split into groups of bounded size, similar rows together.
+Within a group, rows are ordered alike and cut into blocks, and each block knows
+the largest and smallest value of every term. Their sum for a query bounds every
+score in the block. A query visits the blocks of a group in the order of these
+bounds and stops when the next bound is below its kth score.
+
+Each query first searches the group that it would belong to itself. Its kth score
+there is a floor for all other groups, so that most of their blocks need no
+scores if rows form clusters. Rows in random directions have no such blocks, and
+every score is computed then.
 """
 
 from __future__ import annotations
@@ -21,6 +26,10 @@ SCALE = 1024
 GROUP_ROWS = 8192
 BLOCK_ROWS = 64
 QUERY_ROWS = 1024
+#: Random planes that tell which rows are similar. The first ones choose the group.
+PLANES = 48
+GROUP_PLANES = 12
+LOWEST = np.iinfo(np.int64).min
 
 
 def scaled_matrix(table: pa.Table) -> np.ndarray:
@@ -28,20 +37,23 @@ def scaled_matrix(table: pa.Table) -> np.ndarray:
     return np.floor(SCALE * np.array(table["vector"].to_pylist(), np.float64))
 
 
-def similar_order(rows: np.ndarray) -> np.ndarray:
-    """An order that keeps rows together which lie on the same sides of random planes."""
-    planes = np.random.default_rng(rows.shape[1]).standard_normal((rows.shape[1], 12))
-    return np.argsort((rows @ planes > 0) @ (1 << np.arange(12)), kind="stable")
+def sides(rows: np.ndarray, count: int) -> np.ndarray:
+    """On which sides of the first ``count`` random planes each row lies, as one number."""
+    planes = np.random.default_rng(rows.shape[1]).standard_normal((PLANES, rows.shape[1]))[:count]
+    return (rows @ planes.T > 0) @ (1 << np.arange(count)[::-1])
 
 
-def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """Query number, id and score of the best ``k`` rows of each query; ties go to the smaller id."""
+def best_rows(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+    """Query number, id and score of the best ``k`` rows of each query, and how many blocks were scored.
+
+    Ties go to the smaller id. Rows below the query's floor are left out.
+    """
     largest = float(np.abs(queries).max()) * float(np.abs(rows).max()) * rows.shape[1]
     if largest >= 2**53:  # beyond exact doubles
         queries, rows = queries.astype(np.int64), rows.astype(np.int64)
     else:
         largest = 0
-    order = similar_order(rows.astype(np.float64))
+    order = np.argsort(sides(rows.astype(np.float64), PLANES), kind="stable")
     rows, ids = rows[order], ids[order]
     blocks = -(-len(rows) // BLOCK_ROWS)
     fill = blocks * BLOCK_ROWS - len(rows)
@@ -50,27 +62,27 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
     block_ids = np.append(ids, np.repeat(ids[-1:], fill)).reshape(blocks, BLOCK_ROWS)
     bounds = np.maximum(queries, 0) @ index.max(axis=1).T + np.minimum(queries, 0) @ index.min(axis=1).T
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    lowest = np.iinfo(np.int64).min
-    top = np.full((len(queries), k), lowest)
+    top = np.full((len(queries), k), LOWEST)
     top_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    active = np.arange(len(queries))
+    active, scored = np.arange(len(queries)), 0
     for turn in range(blocks):
         block = visits[active, turn]
         # A bound equal to the kth score may still hold a smaller id.
-        going = bounds[active, block] >= top[active, -1]
+        going = bounds[active, block] >= np.maximum(top[active, -1], floors[active])
         active, block = active[going], block[going]
         if not len(active):
             break
+        scored += len(active)
         scores = np.matmul(index[block], queries[active][:, :, None])[:, :, 0].astype(np.int64)
         found = block_ids[block]
-        scores[~real[block] | (found == query_ids[active][:, None])] = lowest
-        all_ids = np.concatenate([top_ids[active], np.where(scores == lowest, np.iinfo(np.int64).max, found)], axis=1)
+        scores[~real[block] | (found == query_ids[active][:, None])] = LOWEST
+        all_ids = np.concatenate([top_ids[active], np.where(scores == LOWEST, np.iinfo(np.int64).max, found)], axis=1)
         all_scores = np.concatenate([top[active], scores], axis=1)
         first = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]  # ~x falls as x rises, without overflow
         top[active] = np.take_along_axis(all_scores, first, axis=1)
         top_ids[active] = np.take_along_axis(all_ids, first, axis=1)
-    number, place = np.nonzero(top != lowest)
-    return number, top_ids[number, place], top[number, place]
+    number, place = np.nonzero((top != LOWEST) & (top >= floors[:, None]))
+    return number, top_ids[number, place], top[number, place], scored
 
 
 def search_group(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -79,13 +91,23 @@ def search_group(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     query_sizes, row_sizes = (np.array([len(x) for x in t["vector"].to_pylist()], int) for t in (queries, rows))
     for size in set(query_sizes) & set(row_sizes) - {0}:  # only vectors of one length have a product
         some, among = queries.filter(pa.array(query_sizes == size)), rows.filter(pa.array(row_sizes == size))
-        ids = some["vec_id"].to_numpy()
-        number, found, score = best_rows(scaled_matrix(some), ids, scaled_matrix(among), among["vec_id"].to_numpy(), k)
+        ids, floors = some["vec_id"].to_numpy(), some["floor"].to_numpy()
+        number, found, score, _ = best_rows(scaled_matrix(some), ids, floors, scaled_matrix(among), among["vec_id"].to_numpy(), k)
         out.append(pa.table({"query_id": ids[number], "vec_id": found, "score": score}))
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
     return pa.concat_tables([schema.empty_table(), *out])
 
 
+def with_sides(batches):
+    """Add ``side``, by which rows are grouped."""
+    for batch in batches:
+        vectors = batch["vector"].to_pylist()
+        sizes, side = np.array([len(x) for x in vectors], int), np.zeros(len(vectors), np.int32)
+        for size in set(sizes) - {0}:
+            side[sizes == size] = sides(np.array([x for x in vectors if len(x) == size]), GROUP_PLANES)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(side)], [*batch.schema.names, "side"])
+
+
 def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest integer inner products of each query with the other vectors.
 
@@ -101,15 +123,30 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
         return (df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
                 .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite).dropDuplicates(["vec_id"]))
 
-    asked, searched = durable(usable(queries)), durable(usable(vectors))
-    groups = max(1, -(-searched.count() // GROUP_ROWS))
-    sets = max(1, -(-asked.count() // QUERY_ROWS))
-    number = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select("vec_id", "vector", number(sets).alias("set"), each(groups).alias("group"))
-    right = searched.select("vec_id", "vector", number(groups).alias("group"), each(sets).alias("set"))
-    found = left.groupBy("set", "group").cogroup(right.groupBy("set", "group")).applyInArrow(
-        lambda a, b: search_group(a, b, k), "query_id long, vec_id long, score long")
+    asked, searched = (durable(usable(df).mapInArrow(with_sides, "vec_id long, vector array<double>, side int")) for df in (queries, vectors))
+    members = np.zeros(1 << GROUP_PLANES, int)
+    for side, count in searched.groupBy("side").count().collect():  # one row a side at most
+        members[side] = count
+    groups, sets = max(1, -(-int(members.sum()) // GROUP_ROWS)), max(1, -(-asked.count() // QUERY_ROWS))
+    layout = F.broadcast(queries.sparkSession.createDataFrame(
+        list(zip(range(len(members)), (members.cumsum() - members).tolist(), np.maximum(members, 1).tolist())), "side int, before long, members long"))
+    place = F.col("before") + F.pmod(F.xxhash64("vec_id"), "members")
+    group = F.least(F.floor(place / GROUP_ROWS), F.lit(groups - 1)).cast("int").alias("group")
+    searched = searched.join(layout, "side").select("vec_id", "vector", group)
+    asked = asked.join(layout, "side").select("vec_id", "vector", group, F.pmod(F.xxhash64("vec_id"), F.lit(sets)).cast("int").alias("set"))
+
+    def search(some: DataFrame) -> DataFrame:
+        among = searched.join(some.select("set", "group").distinct(), "group").select(
+            F.col("set").alias("to_set"), F.col("group").alias("of_group"), "vec_id", "vector")
+        return some.groupBy("set", "group").cogroup(among.groupBy("to_set", "of_group")).applyInArrow(
+            lambda a, b: search_group(a, b, k), "query_id long, vec_id long, score long")
+
+    found = durable(search(asked.withColumn("floor", F.lit(LOWEST))))
+    if groups > 1:
+        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("n"), F.min("score").alias("floor")).where(F.col("n") == k)
+        others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(groups - 1)), F.col("group"))).alias("group")
+        found = found.unionByName(search(asked.join(floors, "vec_id", "left").select(
+            "set", others, "vec_id", "vector", F.coalesce("floor", F.lit(LOWEST)).alias("floor"))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

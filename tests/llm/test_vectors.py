@@ -91,6 +91,21 @@ def test_top_k_is_exact(spark, monkeypatch, group, k):
     assert not got
 
 
+def test_blocks_without_close_rows_are_skipped():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((64, 64))
+    rows = np.floor(1024 * (np.repeat(centres, 64, axis=0) + 0.02 * rng.standard_normal((4096, 64))))
+    ids, asked = np.arange(len(rows)), rows[::64]
+    floors = np.full(len(asked), topk.LOWEST)
+    number, found, score, scored = topk.best_rows(asked, ids[::64], floors, rows, ids, 10)
+    every = (asked @ rows.T).astype(np.int64)
+    every[np.arange(len(asked)), ids[::64]] = topk.LOWEST
+    assert score.tolist() == np.sort(every, axis=1)[:, :-11:-1].ravel().tolist()
+    assert scored < 0.1 * len(asked) * len(rows) / topk.BLOCK_ROWS
+    # With a floor from elsewhere that no row reaches, no block is scored at all.
+    assert topk.best_rows(asked, ids[::64], floors * 0 + 10**12, rows, ids, 10)[3] == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(none).count() == 0
