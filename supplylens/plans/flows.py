@@ -94,20 +94,22 @@ def fifo_cost_of_sales(sales_orders: DataFrame, purchase_orders: DataFrame) -> D
 def reorder_plan(stock: DataFrame, inbound: DataFrame, sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Units of each product to reorder so that stock and open orders last through the lead time above safety stock.
 
-    ``stock`` is the current stock per warehouse. Lead time is the mean over
-    received lines; lines received before their creation only count where a
-    product has no others.
+    ``stock`` is the current stock per warehouse. Lead time is the mean over a
+    product's received lines, without those received before their creation. A
+    product that has none takes the mean over the lines of all products.
     """
     held = stock.where("product_sku is not null").groupBy("product_sku").agg(
         *[F.sum(c).cast(TOTAL).alias(c) for c in ("available_qty", "safety_stock_qty")])
     due, lead = F.col("ordered_qty") - F.col("received_qty"), F.datediff("received_date", "po_create_date")
     awaited = F.col("po_status").isin("OPEN", "PARTIALLY_RECEIVED") & (due > 0)
+    timely = F.when(lead >= 0, lead)
     ordered = inbound.groupBy("product_sku").agg(
-        F.sum(F.when(awaited, due)).alias("__due"), F.coalesce(F.avg(F.when(lead >= 0, lead)), F.avg(lead)).alias("__lead"))
+        F.sum(F.when(awaited, due)).alias("__due"), F.sum(timely).alias("__days"), F.count(timely).alias("__lines"))
+    overall = ordered.agg(F.try_divide(F.sum("__days"), F.sum("__lines"))).scalar()
     rate = trailing_daily_rate(sales, "product_sku", "transaction_date", "units", as_of, out="__rate")
     plan = held.join(ordered, "product_sku", "left").join(rate, "product_sku", "left").select(
         "product_sku", "available_qty", "safety_stock_qty", F.coalesce("__due", F.lit(0)).cast("decimal(29,4)").alias("on_order_qty"),
-        F.coalesce("__rate", F.lit(0.0)).alias("avg_daily_sales"), F.coalesce("__lead", F.lit(0.0)).alias("lead_days"))
+        F.coalesce("__rate", F.lit(0.0)).alias("avg_daily_sales"), F.coalesce(F.try_divide("__days", "__lines"), overall, F.lit(0.0)).alias("lead_days"))
     needed = (F.col("safety_stock_qty").cast("double") + F.col("avg_daily_sales") * F.col("lead_days")
               - F.col("available_qty").cast("double") - F.col("on_order_qty").cast("double"))
     return plan.withColumn("reorder_qty", F.greatest(needed, F.lit(0.0)))

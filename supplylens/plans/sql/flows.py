@@ -57,7 +57,7 @@ SELECT *, greatest(safety_stock_qty::DOUBLE + avg_daily_sales * lead_days - avai
     coalesce((SELECT sum(units)::DOUBLE / 30 FROM commercial_sales s WHERE s.product_sku = k.product_sku
       AND transaction_date >= {AS_OF} - 30), 0) AS avg_daily_sales,
     coalesce((SELECT avg(received_date - po_create_date) FROM inbound_supply p WHERE p.product_sku = k.product_sku AND received_date >= po_create_date),
-      (SELECT avg(received_date - po_create_date) FROM inbound_supply p WHERE p.product_sku = k.product_sku), 0) AS lead_days
+      (SELECT avg(received_date - po_create_date) FROM inbound_supply p WHERE received_date >= po_create_date), 0) AS lead_days
   FROM (SELECT product_sku, sum(available_qty) AS available_qty, sum(safety_stock_qty) AS safety_stock_qty FROM (
     SELECT * FROM inventory_position WHERE product_sku IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY warehouse_id, product_sku ORDER BY snapshot_date DESC NULLS LAST, on_hand_qty NULLS FIRST,

@@ -71,6 +71,18 @@ def test_queues_match_unit_by_unit(spark, monkeypatch):
     assert got == sorted((*pair, n) for pair, n in expected.items())
 
 
+def test_products_without_lead_time_take_that_of_all_lines(spark):
+    stock = spark.createDataFrame([(s, Decimal(10), Decimal(40)) for s in ("SKU-1", "SKU-2", "SKU-3")],
+                                  "product_sku string, available_qty decimal(18,4), safety_stock_qty decimal(18,4)")
+    inbound = spark.createDataFrame([(s, day("2024-01-10"), received and day(received), Decimal(9), Decimal(2), status) for s, received, status in (
+        ("SKU-1", "2024-01-14", "RECEIVED"), ("SKU-1", "2024-01-16", "PARTIALLY_RECEIVED"), ("SKU-1", "2024-01-01", "OPEN"),
+        ("SKU-2", "2024-01-05", "RECEIVED"), ("SKU-2", None, "OPEN"), (None, "2024-01-18", "RECEIVED"))],
+        "product_sku string, po_create_date date, received_date date, ordered_qty decimal(18,4), received_qty decimal(18,4), po_status string")
+    sales = spark.createDataFrame([("SKU-2", day("2024-01-30"), Decimal(60))], SALES)
+    got = {r.product_sku: (float(r.on_order_qty), r.lead_days, r.reorder_qty) for r in flows.reorder_plan(stock, inbound, sales, day("2024-02-01")).collect()}
+    assert got == {"SKU-1": (14, 5.0, 16.0), "SKU-2": (7, 6.0, 35.0), "SKU-3": (0, 6.0, 30.0)}
+
+
 def test_parents_of_long_chains_and_cycles(spark):
     links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(300)]  # ends at c300, which has no link
     links += [("x3", "x1"), ("x1", "x2"), ("x2", "x3"), ("a0", "a1"), ("a1", "x2"), ("self", "self"), ("b", "self")]
