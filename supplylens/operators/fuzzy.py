@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of a label that its keys are made from.
-KEY_LENGTH = 10
+from supplylens.sources.sinks import cut_lineage
+
+#: Characters at the end of a label that its keys are made from: whole codes, and where longer ones differ most.
+KEY_LENGTH = 16
 
 
-def shortened(text: Column, times: int) -> Column:
-    """All texts that deleting up to ``times`` characters from the first ``KEY_LENGTH`` leaves."""
-    def without_one(value: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1)))
-        return F.transform(places, lambda i: F.concat(F.substring(value, F.lit(1), i - 1), F.substring(value, i + 1, F.lit(KEY_LENGTH))))
+def shortened(side: DataFrame, text: str, times: int) -> DataFrame:
+    """``side`` with a row for every ``__key`` that deleting up to ``times`` characters from the end of ``text`` leaves.
 
-    found = F.array(F.left(text, F.lit(KEY_LENGTH)))
+    The key is a hash. Characters are deleted from left to right, so each choice
+    of them comes once; the place after the last character deletes none.
+    """
+    out = side.withColumns({"__rest": F.right(text, F.lit(KEY_LENGTH)), "__at": F.lit(1)})
     for _ in range(times):
-        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, without_one))))
-    return found
+        out = out.withColumn("__at", F.explode(F.sequence("__at", F.length("__rest") + 1)))
+        out = out.withColumn("__rest", F.concat(F.left("__rest", F.col("__at") - 1), F.substring("__rest", F.col("__at") + 1, F.lit(KEY_LENGTH))))
+    return out.withColumn("__key", F.xxhash64("__rest")).drop("__rest", "__at")
 
 
 def nearest_values(labels: DataFrame, values: DataFrame, keys: list[str], max_distance: int) -> DataFrame:
@@ -31,13 +36,18 @@ def nearest_values(labels: DataFrame, values: DataFrame, keys: list[str], max_di
 
     Two texts within a few edits become equal when as many characters are deleted
     from each, so rows meet on such shortened texts and only those that meet are
-    compared.
+    compared. Equal texts are looked for first, then those one edit apart, and so
+    on; a label that has found its nearest values takes no part in wider searches,
+    which would compare it with every code of a dense range.
     """
-    def keyed(side: DataFrame, name: str) -> DataFrame:
-        plain = side.withColumn(f"__{name}", F.lower(F.trim(name)))
-        return plain.withColumn("__key", F.explode(shortened(F.col(f"__{name}"), max_distance)))
-
-    meeting = keyed(labels, "label").join(keyed(values, "value"), [*keys, "__key"]).drop("__key").distinct()
-    near = meeting.withColumn("distance", F.levenshtein("__label", "__value", max_distance)).where(F.col("distance") >= 0)
-    best = near.groupBy(*keys, "label").agg(F.min("distance").alias("distance"))
-    return near.join(best, [*keys, "label", "distance"]).select(*keys, "label", "value", "distance")
+    def keyed(side: DataFrame, name: str, distance: int) -> DataFrame:
+        return shortened(side.select(*keys, name, F.lower(F.trim(name)).alias(f"__{name}")), f"__{name}", distance)
+
+    rounds, left = [], labels
+    for distance in range(max_distance + 1):
+        # The keys take many times the room of the texts that a size estimate sees, so neither side is broadcast.
+        meeting = keyed(left, "label", distance).join(keyed(values, "value", distance).hint("shuffle_merge"), [*keys, "__key"])
+        near = meeting.where(F.levenshtein("__label", "__value", distance) >= 0).select(*keys, "label", "value").distinct()
+        rounds.append(cut_lineage(near.withColumn("distance", F.lit(distance))))
+        left = left.join(rounds[-1], [*keys, "label"], "left_anti")
+    return reduce(DataFrame.unionByName, rounds)

@@ -43,16 +43,16 @@ def suggest_taxonomy_rules(feeds: Mapping[str, DataFrame], taxonomy: DataFrame,
     is_status = F.col("mapping_type") == "status"
     rules = taxonomy.where(~is_status | (F.col("domain") == "supply_chain"))
     skus = spellings.where((F.col("mapping_type") == "sku_normalization") & F.col("raw_value").rlike(STANDARD_SKU))
-    standard = rules.select("mapping_type", F.col("standard_value").alias("value")).where("value is not null").unionByName(
-        skus.select("mapping_type", F.col("raw_value").alias("value"))).distinct()
+    standard = cut_lineage(rules.select("mapping_type", F.col("standard_value").alias("value")).where("value is not null").unionByName(
+        skus.select("mapping_type", F.col("raw_value").alias("value"))).distinct())
 
     def as_matched(df: DataFrame) -> DataFrame:
         return df.withColumn("__match", F.when(is_status, F.lower("raw_value")).otherwise(F.col("raw_value")))
 
     covered = as_matched(rules).select("mapping_type", "__match").distinct()
-    labels = (as_matched(spellings).join(covered, ["mapping_type", "__match"], "left_anti")
-              .join(standard.withColumnRenamed("value", "raw_value"), ["mapping_type", "raw_value"], "left_anti")
-              .select("mapping_type", F.col("raw_value").alias("label"), "row_count"))
+    labels = cut_lineage(as_matched(spellings).join(covered, ["mapping_type", "__match"], "left_anti")
+                         .join(standard.withColumnRenamed("value", "raw_value"), ["mapping_type", "raw_value"], "left_anti")
+                         .select("mapping_type", F.col("raw_value").alias("label"), "row_count"))
     near = nearest_values(labels.drop("row_count"), standard, ["mapping_type"], max_distance)
     return labels.join(near, ["mapping_type", "label"], "left").select(
         "mapping_type", F.col("label").alias("raw_value"), "row_count", F.col("value").alias("suggested_value"), "distance")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -129,6 +130,15 @@ def test_nearest_values_miss_no_pair(spark):
     assert {tuple(r)[1:] for r in nearest_values(*frames, ["kind"], 2).collect()} == expected
 
 
+def test_dense_codes_are_compared_only_as_far_as_needed(spark):
+    codes = spark.range(1_000_000, 1_060_000).select(F.concat(F.lit("SKU-"), "id").alias("value"), F.lit("k").alias("kind"))
+    spelled = codes.select("kind", F.concat(F.lit("sku"), F.substring("value", 5, 7)).alias("label"))
+    began = time.monotonic()
+    near = nearest_values(spelled, codes, ["kind"], 2)
+    assert near.where("distance = 1 and substring(label, 4) = substring(value, 5)").count() == near.count() == 60_000
+    assert time.monotonic() - began < 60  # comparing every two codes that are two edits apart takes many minutes
+
+
 def test_uncovered_labels_get_suggestions(spark):
     feeds = {feed: raw(spark, feed) for feed in RAW_COLUMNS}
     feeds["customers_raw"] = raw(spark, "customers_raw", *[{"customer_id": "C", "channel": c} for c in ("Retial", "Retial", "retail", "Online", "???", " ", None, "RTL")])
