@@ -11,8 +11,11 @@ import array
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,19 @@ MAX_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a Python worker remembers; beyond that it starts afresh, which costs time but no result.
 REMEMBERED_WORDS = 600_000
+#: Documents whose words are looked up together.
+SLICE_ROWS = 1024
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
+#: A word with one id, which only words that contain it can have.
+MARK = b"~"
+
+
+def ids_of(encoding) -> np.ndarray:
+    return np.array(encoding.ids, "<u4")
+
+
 class WordIds(dict):
     """Token ids of words as little-endian bytes, encoded once and remembered.
 
@@ -33,35 +46,60 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        # Small ASCII letters need no cleaning and no splitting but at white space.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer, self.letters.pre_tokenizer = Sequence([]), WhitespaceSplit()
+        self.mark, = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
 
-    def split(self, text: bytes) -> list[bytes]:
-        """Parts at ASCII white space; plain ASCII ones in lower case, unless the text may hold control strings.
-
-        Other words keep their capitals: a small letter may compose with the mark after it where the capital does not.
-        """
-        if b"<|" in text:
-            return text.split()
-        return text.lower().split() if text.isascii() else [w.lower() if w.isascii() else w for w in text.split()]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are not known yet, each stem and each tail of punctuation once."""
+    def of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
         new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
-            new = list(words)
-        parts = {}
-        for word in new:
-            stem = word.rstrip(PUNCTUATION)
-            if len(stem) < len(word) and stem and stem[-1:].isalnum() and b"<|" not in word:
-                parts[word] = stem, word[len(stem):]
-        wanted = list({x for word in new for x in parts.get(word, (word,)) if x not in self})
-        for word, found in zip(wanted, self.tokenizer.encode_batch_fast([w.decode() for w in wanted], add_special_tokens=False)):
-            self[word] = array.array("I", found.ids).tobytes()
-        for word, (stem, tail) in parts.items():
-            self[word] = self[stem] + self[tail]
+            new = words
+        self.learn(new)
+        return list(map(self.__getitem__, words))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, each stem and each tail of punctuation once.
+
+        Plain ASCII words are encoded in lower case, unless they may hold control strings. Other words keep
+        their capitals: a small letter may compose with the mark after it where the capital does not.
+        """
+        parts, wanted = [], set()
+        for word in words:
+            plain = word.lower() if word.isascii() and b"<|" not in word else word
+            stem = plain.rstrip(PUNCTUATION)
+            if len(stem) == len(plain) or not stem[-1:].isalnum() or b"<|" in word:
+                stem = plain
+            tail = plain[len(stem):]
+            parts.append((word, stem, tail))
+            wanted.add(stem)
+            wanted.add(tail)
+        wanted = [w for w in wanted if w not in self]
+        kinds: dict[bool, list[bytes]] = {True: [], False: []}
+        for word in wanted:
+            kinds[word.isascii() and word.isalpha() and word.islower()].append(word)
+        ids = self.encoded(kinds[True], self.letters) | self.encoded(kinds[False], self.tokenizer)
+        for word, stem, tail in parts:
+            self[word] = (ids.get(stem) or self.get(stem, b"")) + (ids.get(tail) or self.get(tail, b""))
+
+    def encoded(self, words: list[bytes], tokenizer) -> dict[bytes, bytes]:
+        """Ids of the words, encoded many at a time with a mark between them that none of them contains."""
+        ids = {w: ids_of(tokenizer.encode(w.decode(), add_special_tokens=False)).tobytes() for w in words if MARK in w}
+        words = [w for w in words if MARK not in w]
+        lines = [b" ".join(x for w in words[i: i + 64] for x in (w, MARK)).decode() for i in range(0, len(words), 64)]
+        found = np.concatenate([np.empty(0, "<u4"), *map(ids_of, tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
+        joined, low = found.tobytes(), 0
+        for word, high in zip(words, (4 * np.flatnonzero(found == self.mark)).tolist(), strict=True):
+            ids[word] = joined[low:high]
+            low = high + 4
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -76,28 +114,36 @@ def piece_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
         1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if tokens % longest >> bit & 1]
 
 
+def encoded(texts: pa.Array, known: WordIds) -> tuple[pa.Buffer, np.ndarray]:
+    """Token ids of all texts one after another, each text with its end id, and how many each text has.
+
+    Words are parted at ASCII white space, and only the distinct ones are looked up.
+    """
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    words = split.flatten().dictionary_encode()
+    ids = known.of(words.dictionary.cast(pa.large_binary()).to_pylist())
+    after = np.cumsum(split.value_lengths().to_numpy())
+    codes = np.insert(words.indices.to_numpy(), after, len(ids))
+    joined = pa.array([*ids, array.array("I", [END_ID]).tobytes()], pa.large_binary()).take(pa.array(codes))
+    ends = np.frombuffer(joined.buffers()[1], np.int64)[after + np.arange(1, len(after) + 1)]
+    return joined.buffers()[2], np.diff(ends, prepend=0) // 4
+
+
 def piece_batches(batches: Iterator[pa.RecordBatch], path: str, longest: int) -> Iterator[pa.RecordBatch]:
     """One row for each piece of each document."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     known = word_ids(path)
-    end = array.array("I", [END_ID]).tobytes()
     for whole in batches:
-        for low in range(0, whole.num_rows, 256):
-            out: dict[str, list] = {"doc_id": [], "start": [], "doc_tokens": [], "ids": []}
-            part = whole.slice(low, 256)
-            split = [known.split(t or b"") for t in part.column("text").to_pylist()]
-            known.learn(set().union(*split))
-            for doc_id, words in zip(part.column("doc_id").to_pylist(), split):
-                ids = b"".join(map(known.__getitem__, words)) + end
-                start = 0
-                for length in piece_lengths(len(ids) // 4, longest):
-                    out["doc_id"].append(doc_id)
-                    out["start"].append(start)
-                    out["doc_tokens"].append(len(ids) // 4)
-                    out["ids"].append(ids[4 * start: 4 * (start + length)])
-                    start += length
-            yield pa.RecordBatch.from_pydict(out, pa.schema(
-                [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]))
+        for low in range(0, whole.num_rows, SLICE_ROWS):
+            part = whole.slice(low, SLICE_ROWS)
+            ids, tokens = encoded(part.column("text"), known)
+            lengths = [piece_lengths(n, longest) for n in tokens.tolist()]
+            owner = np.repeat(np.arange(len(lengths)), [len(x) for x in lengths])
+            edges = np.cumsum([0, *chain.from_iterable(lengths)])
+            pieces = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer((4 * edges).astype(np.int32)), ids])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(owner)), pa.array(edges[:-1] - (np.cumsum(tokens) - tokens)[owner]),
+                 pa.array(tokens[owner]), pieces], names=["doc_id", "start", "doc_tokens", "ids"])
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = MAX_TOKENS) -> DataFrame:

@@ -34,6 +34,27 @@ def test_pieces_rebuild_the_encoded_documents(spark, monkeypatch):
         assert joined[doc_id] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], doc_id
 
 
+def test_words_are_encoded_many_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, calls = packing.WordIds(path), []
+
+    class Counted:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode(self, text, **options):
+            return self.inner.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    words = [*(f"Word{chr(97 + i % 26)}{chr(97 + i // 26)}".encode() for i in range(640)), b"a~b", b"~", b"", "\u00c9t\u00e9,".encode(), b"it's"]
+    tokenizer, known.tokenizer, known.letters = known.tokenizer, Counted(known.tokenizer), Counted(known.letters)
+    assert [np.frombuffer(x, "<u4").tolist() for x in known.of(words)] == [tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words]
+    assert len(calls) < 20
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
