@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm.rolling import doubling_hashes, mixed, sliding_min
-from supplylens.llm.shared import durable, join_measured, repeated_ids
+from supplylens.llm.shared import durable, giving_back, join_measured, repeated_ids
 
 ANCHOR_BYTES = 32
 MIN_LENGTH = 100
@@ -32,7 +32,7 @@ MAX_LENGTH = 106
 #: Bytes of a text buffer that are hashed at once.
 SLAB_BYTES = 1 << 17
 #: Bytes of segment text in one suffix array.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Differing segments of one anchor up to which a suffix array compares them.
 GROUP_SEGMENTS = 4096
 #: Texts of one document lie so many powers of two apart, beyond the size of any text.
@@ -345,15 +345,15 @@ def find_repeats(texts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     if not MIN_LENGTH <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be between {MIN_LENGTH} and {MAX_LENGTH} bytes")
     texts = texts.where("doc_id is not null and text is not null").select("doc_id", "part", "text")
-    found = durable(settled(texts.mapInArrow(lambda b: segment_batches(b, min_length), SEGMENTS)))
+    found = durable(settled(texts.mapInArrow(lambda b: giving_back(segment_batches(b, min_length)), SEGMENTS)))
     copies, open_ = found.where("repeated"), found.where("not repeated")
     wanted = durable(open_.groupBy("doc_id", F.shiftright("start", PART_BITS).alias("part")).agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
     sliced = durable(join_measured(texts, wanted, ["doc_id", "part"], row_bytes=F.size("wanted") * 40 + 64).mapInArrow(
-        lambda b: slice_segments(b, min_length), "anchor long, doc_id long, start long, text binary"))
+        lambda b: giving_back(slice_segments(b, min_length)), "anchor long, doc_id long, start long, text binary"))
     crowded = sliced.groupBy("anchor").count().where(F.col("count") > GROUP_SEGMENTS).select("anchor")
     compared = (sliced.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(lambda b: compare_batches(b, min_length), WINDOWS))
-    windows = sliced.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: window_batches(b, min_length), SEGMENTS)
+                .mapInArrow(lambda b: giving_back(compare_batches(b, min_length)), WINDOWS))
+    windows = sliced.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: giving_back(window_batches(b, min_length)), SEGMENTS)
     return (copies.select("doc_id", "start", "windows").unionByName(compared)
             .unionByName(settled(windows).where("repeated").select("doc_id", "start", "windows")))
 
@@ -423,12 +423,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, keep: list[str
     offset = F.col("start") - F.shiftleft("part", PART_BITS)
     spans = durable(find_repeats(once, min_length).withColumn("part", F.shiftright("start", PART_BITS)).groupBy("doc_id", "part")
                     .agg(F.sort_array(F.collect_set(F.struct(offset.alias("start"), "windows"))).alias("runs"))
-                    .mapInArrow(lambda b: span_batches(b, min_length), "doc_id long, part long, _spans binary"))
+                    .mapInArrow(lambda b: giving_back(span_batches(b, min_length)), "doc_id long, part long, _spans binary"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     joined = join_measured(texts, spans, ["doc_id", "part"], "left", F.octet_length("_spans") + 64).select(
         "_row.*", size.alias("n_bytes"), F.col("text").alias("_text"), "_spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("_spans", "_text").schema)
-    return joined.mapInArrow(lambda b: cut_batches(b, characters), f"{schema}, kept binary, n_removed long, n_spans long")
+    return joined.mapInArrow(lambda b: giving_back(cut_batches(b, characters)), f"{schema}, kept binary, n_removed long, n_spans long")
 
 
 def removed_repeats(spark, sf_dir: str) -> DataFrame:

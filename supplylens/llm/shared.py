@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,18 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def giving_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task; free memory goes back to the system after the last one.
+
+    Python workers outlive their tasks, and would keep it while other tasks need it.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def join_measured(large: DataFrame, small: DataFrame, on, how: str = "inner", row_bytes: Column | int = 64) -> DataFrame:
     """Join that broadcasts ``small`` only after measuring that it has at most ``BROADCAST_BYTES``.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from supplylens.llm import repeats
@@ -89,3 +91,15 @@ def test_long_common_prefixes_match_direct_comparison():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).count() == 0
+
+
+def test_comparison_works_on_little_at_a_time():
+    rng = np.random.default_rng(2)
+    texts = [x.tobytes() for x in rng.integers(97, 123, (12_000, 150), np.uint8)]
+    number = np.arange(len(texts))
+    rows = pa.RecordBatch.from_arrays([pa.array(number // 2), pa.array(number), pa.array(number * 0), pa.array(texts)], names=["anchor", "doc_id", "start", "text"])
+    tracemalloc.start()
+    assert sum(x.num_rows for x in repeats.compare_batches(iter([rows]), 100)) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
