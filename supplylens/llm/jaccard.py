@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.rolling import BYTE_CODES, mixed, overlap_counts, reachable
-from supplylens.llm.shared import connected_components, durable, join_measured
+from supplylens.llm.shared import connected_components, durable, giving_back, join_measured
 
 WORDS = 5
 THRESHOLD = 80
@@ -110,7 +110,7 @@ def add_slices(table: pa.Table) -> pa.Table:
 def shingle_counters(texts: DataFrame, words: int) -> np.ndarray:
     """Estimated number of documents for each shingle, by the low bits of its hash; a fixed 4 MB."""
     schema = "slice long, counts binary"
-    slices = (texts.select("text").mapInArrow(lambda b: count_batches(b, words), schema)
+    slices = (texts.select("text").mapInArrow(lambda b: giving_back(count_batches(b, words)), schema)
               .groupBy("slice").applyInArrow(add_slices, schema).collect())
     out = np.zeros((COUNTERS // SLICE, SLICE), np.int64)
     for row in slices:
@@ -232,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, threshold: int =
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     counters = context.broadcast(shingle_counters(texts, words))
     prefixes = durable(texts.mapInArrow(
-        lambda b: prefix_batches(b, counters, words, threshold),
+        lambda b: giving_back(prefix_batches(b, counters, words, threshold)),
         "doc_id long, n_shingles long, print_a long, print_b long, prefix array<long>"))
 
     same_set = ["n_shingles", "print_a", "print_b"]
@@ -245,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, threshold: int =
     stops = durable(meetings(members.select("doc_id", "group_id"), groups, threshold))
 
     expanded = join_measured(texts, stops, "doc_id", row_bytes=32 + 16 * F.size("stops")).mapInArrow(
-        lambda b: set_batches(b, words), "doc_id long, stops array<struct<home:long,block:int,others:int>>, shingles binary")
+        lambda b: giving_back(set_batches(b, words)), "doc_id long, stops array<struct<home:long,block:int,others:int>>, shingles binary")
     links = (expanded.select("doc_id", "shingles", F.inline("stops"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
              .select("doc_id", "shingles", "home", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))

@@ -7,7 +7,6 @@ length, so no sequence crosses documents and none needs padding.
 
 from __future__ import annotations
 
-import array
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,25 +18,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.llm.shared import giving_back
+
 MAX_TOKENS = 2048
 END_ID = 1
-#: Words whose ids a Python worker remembers; beyond that it starts afresh, which costs time but no result.
+#: Word parts whose ids a Python worker remembers; beyond that it starts afresh, which costs time but no result.
 REMEMBERED_WORDS = 600_000
 #: Documents whose words are looked up together.
 SLICE_ROWS = 1024
-PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
+#: Lines of 64 words each that are encoded together.
+BATCH_LINES = 256
+PUNCTUATION = "!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
 #: A word with one id, which only words that contain it can have.
-MARK = b"~"
+MARK = "~"
 
 
 def ids_of(encoding) -> np.ndarray:
     return np.array(encoding.ids, "<u4")
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian bytes, encoded once and remembered.
+def cut_words(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Two parts of each word, one after the other: its stem and the punctuation at its end, which may be empty.
+
+    Plain ASCII words come in lower case, unless they may hold control strings. Other words keep their
+    capitals: a small letter may compose with the mark after it where the capital does not.
+    """
+    free = pc.invert(pc.match_substring(words, "<|"))
+    plain = pa.concat_arrays([pc.if_else(pc.and_(free, pc.string_is_ascii(words)), pc.ascii_lower(words), words)])
+    stems = pc.ascii_rtrim(plain, PUNCTUATION)
+    apart = pc.and_(free, pc.match_substring_regex(stems, "[A-Za-z0-9]$"))
+    edges = np.frombuffer(plain.buffers()[1], np.int64)[plain.offset: plain.offset + len(plain) + 1]
+    cuts = np.where(apart.to_numpy(zero_copy_only=False), edges[:-1] + pc.binary_length(stems).to_numpy(), edges[1:])
+    inner = np.append(np.column_stack([edges[:-1], cuts]).ravel(), edges[-1:])
+    return pa.LargeStringArray.from_buffers(2 * len(plain), pa.py_buffer(inner), plain.buffers()[2])
+
+
+class WordIds:
+    """Token ids of words as little-endian bytes; each part of a word is encoded once and remembered.
 
     Right for tokenizers that drop white space and case, and never join letters
     or digits with the punctuation after them: the ids of a text are then those
@@ -46,59 +65,62 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        from tokenizers.normalizers import Sequence
         from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         # Small ASCII letters need no cleaning and no splitting but at white space.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer, self.letters.pre_tokenizer = Sequence([]), WhitespaceSplit()
-        self.mark, = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def of(self, words: list[bytes]) -> list[bytes]:
+    def look_up(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The ids of each word."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
-            self.clear()
-            new = words
-        self.learn(new)
-        return list(map(self.__getitem__, words))
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, each stem and each tail of punctuation once.
-
-        Plain ASCII words are encoded in lower case, unless they may hold control strings. Other words keep
-        their capitals: a small letter may compose with the mark after it where the capital does not.
-        """
-        parts, wanted = [], set()
+        cut = cut_words(words).dictionary_encode()
+        at = self.places(cut.dictionary)
+        if len(self.parts) + np.count_nonzero(at < 0) > REMEMBERED_WORDS:
+            self.forget()
+            at[:] = -1
+        new = cut.dictionary.filter(pa.array(at < 0))
+        at[at < 0] = len(self.parts) + np.arange(len(new))
+        self.parts = pa.concat_arrays([self.parts, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array(self.of(new.to_pylist()), pa.large_binary())])
+        ids = self.ids.take(pa.array(at[cut.indices.to_numpy()]))
+        edges = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1: 2].copy()
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), ids.buffers()[2]])
+
+    def places(self, parts: pa.LargeStringArray) -> np.ndarray:
+        """Where each of the distinct parts is remembered, or -1."""
+        found = pc.index_in(self.parts, parts).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        at = np.full(len(parts), -1)
+        at[found[known]] = known
+        return at
+
+    def of(self, words: list[str | bytes]) -> list[bytes]:
+        """The ids of each word, encoded anew."""
+        words = [w if isinstance(w, str) else w.decode() for w in words]
+        kinds: dict[bool, list[str]] = {True: [], False: []}
         for word in words:
-            plain = word.lower() if word.isascii() and b"<|" not in word else word
-            stem = plain.rstrip(PUNCTUATION)
-            if len(stem) == len(plain) or not stem[-1:].isalnum() or b"<|" in word:
-                stem = plain
-            tail = plain[len(stem):]
-            parts.append((word, stem, tail))
-            wanted.add(stem)
-            wanted.add(tail)
-        wanted = [w for w in wanted if w not in self]
-        kinds: dict[bool, list[bytes]] = {True: [], False: []}
-        for word in wanted:
             kinds[word.isascii() and word.isalpha() and word.islower()].append(word)
         ids = self.encoded(kinds[True], self.letters) | self.encoded(kinds[False], self.tokenizer)
-        for word, stem, tail in parts:
-            self[word] = (ids.get(stem) or self.get(stem, b"")) + (ids.get(tail) or self.get(tail, b""))
+        return [ids[w] for w in words]
 
-    def encoded(self, words: list[bytes], tokenizer) -> dict[bytes, bytes]:
+    def encoded(self, words: list[str], tokenizer) -> dict[str, bytes]:
         """Ids of the words, encoded many at a time with a mark between them that none of them contains."""
-        ids = {w: ids_of(tokenizer.encode(w.decode(), add_special_tokens=False)).tobytes() for w in words if MARK in w}
+        ids = {w: ids_of(tokenizer.encode(w, add_special_tokens=False)).tobytes() for w in words if MARK in w}
         words = [w for w in words if MARK not in w]
-        lines = [b" ".join(x for w in words[i: i + 64] for x in (w, MARK)).decode() for i in range(0, len(words), 64)]
-        found = np.concatenate([np.empty(0, "<u4"), *map(ids_of, tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
-        joined, low = found.tobytes(), 0
-        for word, high in zip(words, (4 * np.flatnonzero(found == self.mark)).tolist(), strict=True):
-            ids[word] = joined[low:high]
-            low = high + 4
+        for first in range(0, len(words), 64 * BATCH_LINES):
+            some = words[first: first + 64 * BATCH_LINES]
+            lines = [f" {MARK} ".join([*some[i: i + 64], ""]) for i in range(0, len(some), 64)]
+            found = np.concatenate([ids_of(x) for x in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            joined, low = found.tobytes(), 0
+            for word, high in zip(some, (4 * np.flatnonzero(found == self.mark)).tolist(), strict=True):
+                ids[word] = joined[low:high]
+                low = high + 4
         return ids
 
 
@@ -121,10 +143,11 @@ def encoded(texts: pa.Array, known: WordIds) -> tuple[pa.Buffer, np.ndarray]:
     """
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     words = split.flatten().dictionary_encode()
-    ids = known.of(words.dictionary.cast(pa.large_binary()).to_pylist())
+    ids = known.look_up(words.dictionary)
     after = np.cumsum(split.value_lengths().to_numpy())
     codes = np.insert(words.indices.to_numpy(), after, len(ids))
-    joined = pa.array([*ids, array.array("I", [END_ID]).tobytes()], pa.large_binary()).take(pa.array(codes))
+    end = pa.array([np.array([END_ID], "<u4").tobytes()], pa.large_binary())
+    joined = pa.concat_arrays([ids, end]).take(pa.array(codes))
     ends = np.frombuffer(joined.buffers()[1], np.int64)[after + np.arange(1, len(after) + 1)]
     return joined.buffers()[2], np.diff(ends, prepend=0) // 4
 
@@ -158,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = MAX_TOKE
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    pieces = texts.mapInArrow(lambda b: piece_batches(b, tokenizer_path, longest),
+    pieces = texts.mapInArrow(lambda b: giving_back(piece_batches(b, tokenizer_path, longest)),
                               "doc_id long, start long, doc_tokens long, ids binary")
     return pieces.select("*", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

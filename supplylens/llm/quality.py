@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.rolling import mixed
+from supplylens.llm.shared import giving_back
 
 #: Labelled documents of each class that the model keeps at most.
 SAMPLE_PER_CLASS = 2048
@@ -147,7 +148,7 @@ def score_quality(docs: DataFrame, model: VotingModel | None, keep: list[str]) -
     name = "text" if "text" in keep else "_text"
     rows = docs.select(*keep) if name in keep else docs.select(*keep, F.col("text").alias(name))
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.drop("_text").schema)
-    return rows.mapInArrow(lambda b: score_batches(b, shared, name), schema + "score double")
+    return rows.mapInArrow(lambda b: giving_back(score_batches(b, shared, name)), schema + "score double")
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:

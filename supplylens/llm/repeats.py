@@ -309,7 +309,7 @@ def window_batches(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterat
 def settled(segments: DataFrame) -> DataFrame:
     """Bring the segments of each anchor together and settle those that are equal."""
     return (segments.repartition("anchor").sortWithinPartitions("anchor", "segment", "doc_id", "start")
-            .mapInArrow(settle_batches, SEGMENTS))
+            .mapInArrow(lambda b: giving_back(settle_batches(b)), SEGMENTS))
 
 
 def numbered_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from supplylens.llm import packing
@@ -55,6 +58,21 @@ def test_words_are_encoded_many_at_a_time():
     assert len(calls) < 20
 
 
+def test_remembered_words_take_little_memory():
+    known = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = pa.array([" ".join(f"{a}{b}{c}word" for b in letters for c in letters) for a in letters])
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        packing.encoded(texts, known)
+        gc.collect()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * len(letters) ** 3
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
