@@ -73,6 +73,23 @@ def test_remembered_words_take_little_memory():
     assert held < 100 * len(letters) ** 3
 
 
+def test_accented_words_are_encoded_once_for_all_capitals_and_punctuation(monkeypatch):
+    known = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, encode = [], known.of
+    monkeypatch.setattr(known, "of", lambda words: asked.extend(words) or encode(words))
+    packing.encoded(pa.array(["Forêt été, ÉTÉ... Été forêt!"]), known)
+    assert sorted(asked) == ["", "!", ",", "...", "forêt", "été"]
+
+
+def test_every_latin_character_is_encoded_as_in_the_whole_text():
+    known = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"Aa{c}Zz, {c}. x{c}!? {c}́; {c}" for c in map(chr, range(0x250))]
+    ids, tokens = packing.encoded(pa.array(texts), known)
+    found = np.split(np.frombuffer(ids, "<u4")[:tokens.sum()], np.cumsum(tokens)[:-1])
+    for text, got in zip(texts, found, strict=True):
+        assert got.tolist() == [*known.tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID], text
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
